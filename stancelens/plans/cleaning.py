@@ -265,3 +265,69 @@ def approx_token_count_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 def stratified_label_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_label_sample(clean_tokens_from_tables(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+# Tokens of a message (SQL expression over column message).
+TOKENS_SQL_EXPR = r"""CASE WHEN message IS NULL THEN NULL
+  WHEN length(message) > 0 AND regexp_full_match(message, '[ \t\n\x0B\f\r]+') THEN CAST([] AS VARCHAR[])
+  ELSE string_split_regex(regexp_replace(lower(message), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END"""
+
+# Mention, hashtag or link anywhere in a token, in RE2 syntax.
+ENTITY_RE2 = r'@[0-z]|#[A-Za-z0-9_]|(https?://|www\.)[^\t-\r\x{1c}-\x{1f} \x{85}\p{Z}<>"]'
+
+STOP_LIST_SQL = "(SELECT list(word) AS sw FROM stop_words)"
+
+MESSAGE_TOKENS_SQL = f"SELECT sentiment, tweetid, {TOKENS_SQL_EXPR} AS tokens FROM stance_labels"
+
+MESSAGE_TOKENS_NO_STOP_WORDS_SQL = f"""
+SELECT sentiment, tweetid, list_filter(tokens, lambda t: NOT list_contains(sw, lower(t))) AS tokens
+FROM ({MESSAGE_TOKENS_SQL}), {STOP_LIST_SQL}
+"""
+
+ENTITY_FREE_TOKENS_SQL = f"""
+SELECT sentiment, tweetid,
+  list_filter(list_filter(tokens, lambda t: NOT list_contains(sw, lower(t))),
+              lambda t: t <> '' AND NOT regexp_matches(t, '{ENTITY_RE2}')) AS tokens
+FROM (SELECT sentiment, tweetid, {TOKENS_SQL_EXPR} AS tokens FROM stance_labels WHERE message IS NOT NULL),
+  {STOP_LIST_SQL}
+"""
+
+DISTINCT_LABEL_ROWS_SQL = "SELECT DISTINCT sentiment, message, tweetid FROM stance_labels"
+
+COMPLETE_LABEL_ROWS_SQL = """
+SELECT sentiment, message, tweetid FROM stance_labels
+WHERE sentiment IS NOT NULL AND message IS NOT NULL AND tweetid IS NOT NULL
+"""
+
+DISTINCT_COMPLETE_ROWS_SQL = f"SELECT DISTINCT * FROM ({COMPLETE_LABEL_ROWS_SQL})"
+
+NON_RETWEET_LABELS_SQL = f"""
+SELECT sentiment, message, tweetid FROM ({DISTINCT_COMPLETE_ROWS_SQL})
+WHERE coalesce(({TOKENS_SQL_EXPR})[1] <> 'rt', false)
+"""
+
+CLEAN_LABEL_MESSAGES_SQL = f"""
+SELECT sentiment, tweetid, tokens_clean FROM (
+  SELECT sentiment, tweetid,
+    list_filter(list_filter(tok, lambda t: NOT list_contains(sw, lower(t))),
+                lambda t: t <> '' AND NOT regexp_matches(t, '{ENTITY_RE2}')) AS tokens_clean
+  FROM (SELECT sentiment, tweetid, {TOKENS_SQL_EXPR} AS tok FROM ({DISTINCT_COMPLETE_ROWS_SQL})), {STOP_LIST_SQL}
+  WHERE coalesce(tok[1] <> 'rt', false))
+WHERE len(tokens_clean) > 0
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+SELECT (SELECT count(*) FROM stance_labels) AS rows_in,
+  (SELECT count(*) FROM ({DISTINCT_COMPLETE_ROWS_SQL})) AS rows_complete,
+  (SELECT count(*) FROM ({NON_RETWEET_LABELS_SQL})) AS rows_not_retweet,
+  (SELECT count(*) FROM ({CLEAN_LABEL_MESSAGES_SQL})) AS rows_clean
+"""
+
+TOKEN_LENGTH_STATS_BY_CLASS_SQL = f"""
+SELECT sentiment, count(*) AS messages, CAST(sum(len(tokens_clean)) AS BIGINT) AS tokens,
+  CAST(sum(len(tokens_clean)) AS DOUBLE) / count(*) AS mean_tokens,
+  CAST(min(len(tokens_clean)) AS INTEGER) AS min_tokens, CAST(max(len(tokens_clean)) AS INTEGER) AS max_tokens
+FROM ({CLEAN_LABEL_MESSAGES_SQL}) GROUP BY sentiment
+"""

@@ -196,3 +196,87 @@ def label_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hydration_rate_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydration_rate_by_month(read_labels(spark, data_dir), read_tweets(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+# Latest fetch of every post id.
+LATEST_POSTS_SQL = """
+SELECT id_str, created_at, lang, full_text, "user", entities, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC) AS _rn FROM tweets)
+WHERE _rn = 1
+"""
+
+# One collapsed stance per labelled id.
+LABEL_PER_ID_SQL = """
+SELECT tweetid, CASE WHEN min(sentiment) = max(sentiment) THEN min(sentiment) END AS sentiment
+FROM stance_labels GROUP BY tweetid
+"""
+
+# Exact 64-bit value of a text id (SQL expression over column id_str).
+TWEET_ID_SQL_EXPR = (
+    "CASE WHEN regexp_full_match(id_str, '[0-9]{1,19}') THEN TRY_CAST(id_str AS BIGINT) END"
+)
+
+# Calendar day written in created_at (SQL expression over column created_at).
+TWEET_DATE_SQL_EXPR = (
+    "CASE WHEN regexp_full_match(created_at, "
+    "'[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}') "
+    "THEN CAST(try_strptime(substr(created_at, 5, 7) || substr(created_at, 27, 4), '%b %d %Y') AS DATE) END"
+)
+
+# The enriched posts.
+ENRICHED_TWEETS_SQL = f"""
+SELECT p.id_str, p.created_at, p.lang, p.full_text, p."user", p.entities, p.fetched_at,
+  CAST(l.sentiment AS INTEGER) AS sentiment,
+  {TWEET_DATE_SQL_EXPR.replace("created_at", "p.created_at")} AS date
+FROM ({LATEST_POSTS_SQL}) p
+LEFT JOIN ({LABEL_PER_ID_SQL}) l ON l.tweetid = {TWEET_ID_SQL_EXPR.replace("id_str", "p.id_str")}
+"""
+
+TWEET_SENTIMENT_JOIN_SQL = f"""
+SELECT t.id_str, t.fetched_at, CAST(l.sentiment AS INTEGER) AS sentiment
+FROM tweets t LEFT JOIN ({LABEL_PER_ID_SQL}) l
+  ON l.tweetid = {TWEET_ID_SQL_EXPR.replace("id_str", "t.id_str")}
+"""
+
+TWEET_DATES_SQL = f"""
+SELECT id_str, created_at, {TWEET_DATE_SQL_EXPR} AS date
+FROM (SELECT DISTINCT id_str, created_at FROM tweets)
+"""
+
+TWEET_ID_VALIDATION_SQL = f"""
+SELECT id_str, {TWEET_ID_SQL_EXPR} AS tweetid, ({TWEET_ID_SQL_EXPR}) IS NOT NULL AS valid
+FROM (SELECT DISTINCT id_str FROM tweets)
+"""
+
+LATEST_TWEET_VERSIONS_SQL = """
+SELECT id_str, created_at, lang, full_text, "user", entities, fetched_at, fetches FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC) AS _rn,
+    count(*) OVER (PARTITION BY id_str) AS fetches FROM tweets)
+WHERE _rn = 1
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT tweetid FROM stance_labels),
+c AS (SELECT tweetid FROM stance_labels GROUP BY tweetid HAVING count(DISTINCT sentiment) >= 2),
+h AS (SELECT DISTINCT id_str, {TWEET_ID_SQL_EXPR} AS tid FROM tweets)
+SELECT
+  (SELECT count(*) FROM l) AS labelled_ids,
+  (SELECT count(*) FROM h) AS hydrated_ids,
+  (SELECT count(*) FROM l WHERE tweetid IN (SELECT tid FROM h WHERE tid IS NOT NULL)) AS matched_ids,
+  (SELECT count(*) FROM l WHERE tweetid NOT IN (SELECT tid FROM h WHERE tid IS NOT NULL)) AS unhydrated_ids,
+  (SELECT count(*) FROM h WHERE tid IS NULL OR tid NOT IN (SELECT tweetid FROM l)) AS unlabelled_ids,
+  (SELECT count(*) FROM c WHERE tweetid IN (SELECT tid FROM h WHERE tid IS NOT NULL)) AS conflicting_ids,
+  CAST((SELECT count(*) FROM l WHERE tweetid IN (SELECT tid FROM h WHERE tid IS NOT NULL)) AS DOUBLE)
+    / (SELECT count(*) FROM l) AS match_rate
+"""
+
+HYDRATION_RATE_BY_MONTH_SQL = f"""
+WITH l AS (SELECT DISTINCT tweetid FROM stance_labels),
+h AS (SELECT DISTINCT {TWEET_ID_SQL_EXPR} AS tid FROM tweets)
+SELECT CAST(date_trunc('month', make_timestamp(((tweetid >> 22) + 1288834974657) * 1000)) AS DATE) AS month,
+  count(*) AS labelled_ids, count(h.tid) AS hydrated_ids,
+  CAST(count(h.tid) AS DOUBLE) / count(*) AS rate
+FROM l LEFT JOIN h ON h.tid = l.tweetid GROUP BY 1
+"""

@@ -10,7 +10,12 @@ from stancelens.functions.ids import tweet_id
 from stancelens.functions.labels import CLASSES, opinion_label
 from stancelens.operators.dedup import one_version_per_key
 from stancelens.operators.topk import top_k_per_group
-from stancelens.plans.enrich import enriched_from_tables
+from stancelens.plans.enrich import (
+    ENRICHED_TWEETS_SQL,
+    LATEST_POSTS_SQL,
+    TWEET_DATE_SQL_EXPR,
+    enriched_from_tables,
+)
 from stancelens.sources.schemas import TWEET_COLUMNS
 from stancelens.sources.tables import read_tweets
 
@@ -236,3 +241,98 @@ def hashtag_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_cooccurrence_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtag_cooccurrence_pairs(latest_posts(read_tweets(spark, data_dir)))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+
+# Opinion label of a class code (SQL expression over column sentiment).
+OPINION_SQL_EXPR = """CASE sentiment
+  WHEN -1 THEN 'Ne croit pas au réchauffement climatique'
+  WHEN 0 THEN 'Sans opinion'
+  WHEN 1 THEN 'Croit au réchauffement climatique'
+  WHEN 2 THEN 'Relaie des faits d''acutalité à propos du réchauffement climatique' END"""
+
+HASHTAG_OCCURRENCES_SQL = f"""
+SELECT id_str, CAST(generate_subscripts(entities.hashtags, 1) - 1 AS INTEGER) AS position,
+  unnest(entities.hashtags).text AS hashtag
+FROM ({LATEST_POSTS_SQL}) WHERE entities.hashtags IS NOT NULL
+"""
+
+HASHTAG_COUNTS_BY_CLASS_SQL = f"""
+SELECT sentiment, hashtag, count(*) AS n FROM (
+  SELECT sentiment, unnest(entities.hashtags).text AS hashtag FROM ({ENRICHED_TWEETS_SQL}))
+WHERE hashtag IS NOT NULL GROUP BY ALL
+"""
+
+TOP_HASHTAGS_BY_CLASS_SQL = f"""
+SELECT sentiment, {OPINION_SQL_EXPR} AS opinion, hashtag, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, hashtag) AS rank
+  FROM ({HASHTAG_COUNTS_BY_CLASS_SQL})) WHERE rank <= 10
+"""
+
+HASHTAG_CLOUD_WEIGHTS_SQL = f"""
+SELECT sentiment, hashtag, n, CAST(n AS DOUBLE) / max(n) OVER (PARTITION BY sentiment) AS weight
+FROM ({TOP_HASHTAGS_BY_CLASS_SQL})
+"""
+
+TWEETS_WITH_HASHTAGS_SQL = f"""
+SELECT id_str, sentiment, list_transform(entities.hashtags, lambda h: h.text) AS hashtags
+FROM ({ENRICHED_TWEETS_SQL}) WHERE len(entities.hashtags) > 0
+"""
+
+HASHTAG_CLASS_SHARE_SQL = f"""
+SELECT hashtag, sentiment, n, total, CAST(n AS DOUBLE) / total AS share FROM (
+  SELECT *, sum(n) OVER (PARTITION BY hashtag) AS total
+  FROM ({HASHTAG_COUNTS_BY_CLASS_SQL}) WHERE sentiment IN (-1, 0, 1, 2))
+WHERE total >= 20
+"""
+
+HASHTAG_CASE_VARIANTS_SQL = f"""
+SELECT folded, hashtag, n, spellings FROM (
+  SELECT lower(hashtag) AS folded, hashtag, count(*) AS n,
+    count(*) OVER (PARTITION BY lower(hashtag)) AS spellings
+  FROM ({HASHTAG_OCCURRENCES_SQL}) WHERE hashtag IS NOT NULL GROUP BY hashtag)
+WHERE spellings >= 2
+"""
+
+DATED_USES_SQL = f"""
+SELECT id_str, {TWEET_DATE_SQL_EXPR} AS date, unnest(entities.hashtags).text AS hashtag
+FROM ({LATEST_POSTS_SQL})
+"""
+
+HASHTAG_MONTHLY_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, hashtag, count(*) AS n,
+  count(DISTINCT id_str) AS tweets
+FROM ({DATED_USES_SQL}) WHERE hashtag IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""
+
+RISING_HASHTAGS_SQL = f"""
+WITH t AS ({HASHTAG_MONTHLY_TREND_SQL}),
+s AS (
+  SELECT c.month, c.hashtag, c.n, CAST(coalesce(p.n, 0) AS BIGINT) AS prev,
+    CAST(c.n AS DOUBLE) / (coalesce(p.n, 0) + 1) AS growth
+  FROM t c LEFT JOIN t p ON p.hashtag = c.hashtag AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+  WHERE c.n >= 10)
+SELECT month, hashtag, n, prev, growth, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY growth DESC, n DESC, hashtag) AS rank FROM s)
+WHERE rank <= 5
+"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH u AS (SELECT id_str, date, hashtag, TRY_CAST(id_str AS BIGINT) AS tid
+           FROM ({DATED_USES_SQL}) WHERE hashtag IS NOT NULL),
+f AS (SELECT hashtag, min(date) AS first_date, count(*) AS n FROM u GROUP BY hashtag)
+SELECT f.hashtag, f.first_date,
+  (SELECT min(tid) FROM u WHERE u.hashtag = f.hashtag
+     AND (f.first_date IS NULL OR u.date = f.first_date)) AS first_id,
+  f.n
+FROM f
+"""
+
+HASHTAG_COOCCURRENCE_PAIRS_SQL = f"""
+WITH t AS (SELECT DISTINCT id_str, unnest(entities.hashtags).text AS tag FROM ({LATEST_POSTS_SQL}))
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS tweets
+FROM t a JOIN t b ON a.id_str = b.id_str AND a.tag < b.tag
+WHERE a.tag IS NOT NULL AND b.tag IS NOT NULL GROUP BY ALL
+"""

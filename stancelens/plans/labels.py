@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stancelens.functions.labels import CLASSES
 from stancelens.functions.text import first_token_is_rt, is_blank, mentions, tokenize
-from stancelens.plans.cleaning import distinct_complete_rows
+from stancelens.plans.cleaning import DISTINCT_COMPLETE_ROWS_SQL, TOKENS_SQL_EXPR, distinct_complete_rows
 from stancelens.session import fresh_dir
 from stancelens.sources.tables import read_labels
 from stancelens.sources.writers import export_tweet_ids
@@ -211,3 +211,68 @@ def export_tweet_ids_job(spark: SparkSession, data_dir: str, path: str | None =
     path = path or fresh_dir(spark, "tweet-ids")
     export_tweet_ids(read_labels(spark, data_dir), path, mode)
     return spark.read.text(path).select(F.col("value").alias("tweetid_text"))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+LABEL_CLASS_COUNTS_SQL = f"SELECT sentiment, count(*) AS n FROM ({DISTINCT_COMPLETE_ROWS_SQL}) GROUP BY sentiment"
+
+CLASS_LABEL_ROWS_SQL = f"SELECT * FROM ({DISTINCT_COMPLETE_ROWS_SQL}) WHERE sentiment = 1"
+
+CONFLICTING_LABELS_SQL = """
+SELECT tweetid, CAST(list_sort(list_distinct(list(sentiment))) AS INTEGER[]) AS sentiments, count(*) AS label_rows
+FROM stance_labels GROUP BY tweetid HAVING count(DISTINCT sentiment) >= 2
+"""
+
+LABEL_QUALITY_REPORT_SQL = r"""
+SELECT count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT sentiment, message, tweetid FROM stance_labels)) AS repeat_rows,
+  count(*) FILTER (WHERE sentiment IS NULL) AS null_sentiment,
+  count(*) FILTER (WHERE message IS NULL) AS null_message,
+  count(*) FILTER (WHERE regexp_full_match(message, '[\t-\r\x{1c}-\x{1f} \x{85}\p{Z}]*')) AS blank_message,
+  count(*) FILTER (WHERE sentiment IS NOT NULL AND sentiment NOT IN (-1, 0, 1, 2)) AS bad_sentiment,
+  (SELECT count(*) FROM (SELECT tweetid FROM stance_labels GROUP BY tweetid
+                         HAVING count(DISTINCT sentiment) >= 2)) AS conflicting_ids
+FROM stance_labels
+"""
+
+DUPLICATE_MESSAGE_GROUPS_SQL = """
+SELECT message, count(DISTINCT tweetid) AS ids, count(DISTINCT sentiment) AS classes, count(*) AS rows
+FROM stance_labels WHERE message IS NOT NULL GROUP BY message HAVING count(DISTINCT tweetid) >= 2
+"""
+
+LABEL_SPOT_CHECK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5('42' || CAST(tweetid AS VARCHAR)), sentiment NULLS FIRST,
+  message NULLS FIRST) AS INTEGER) AS pick, sentiment, message, tweetid
+FROM stance_labels ORDER BY pick LIMIT 1
+"""
+
+LABEL_SUMMARY_STATS_SQL = """
+SELECT 'sentiment' AS column_name, count(sentiment) AS n, avg(sentiment) AS mean, stddev_samp(sentiment) AS stddev,
+  CAST(min(sentiment) AS VARCHAR) AS min_value, CAST(max(sentiment) AS VARCHAR) AS max_value FROM stance_labels
+UNION ALL
+SELECT 'message', count(message), NULL, NULL, min(message), max(message) FROM stance_labels
+UNION ALL
+SELECT 'tweetid', count(tweetid), NULL, NULL, CAST(min(tweetid) AS VARCHAR), CAST(max(tweetid) AS VARCHAR)
+FROM stance_labels
+"""
+
+KEYWORD_MESSAGE_COUNT_SQL = """
+SELECT 'climate' AS keyword, count(*) FILTER (WHERE contains(message, 'climate')) AS n FROM stance_labels
+"""
+
+RETWEET_SHARE_BY_CLASS_SQL = f"""
+SELECT sentiment, count(*) AS rows,
+  count(*) FILTER (WHERE coalesce(({TOKENS_SQL_EXPR})[1] = 'rt', false)) AS retweets,
+  CAST(count(*) FILTER (WHERE coalesce(({TOKENS_SQL_EXPR})[1] = 'rt', false)) AS DOUBLE) / count(*) AS share
+FROM ({DISTINCT_COMPLETE_ROWS_SQL}) GROUP BY sentiment
+"""
+
+MENTION_COUNTS_BY_CLASS_SQL = f"""
+SELECT sentiment, lower(h) AS handle, count(*) AS n FROM (
+  SELECT sentiment, unnest(regexp_extract_all(message, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 1)) AS h
+  FROM ({DISTINCT_COMPLETE_ROWS_SQL}))
+GROUP BY ALL
+"""
+
+EXPORT_TWEET_IDS_SQL = "SELECT CAST(tweetid AS VARCHAR) AS tweetid_text FROM stance_labels"

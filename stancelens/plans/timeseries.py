@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stancelens.functions.dates import month_start
 from stancelens.functions.labels import CLASS_SUFFIX, CLASSES
-from stancelens.plans.enrich import enriched_from_tables
+from stancelens.plans.enrich import ENRICHED_TWEETS_SQL, enriched_from_tables
 
 
 def monthly_class_series(enriched: DataFrame) -> DataFrame:
@@ -128,3 +128,59 @@ def daily_class_moving_average_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def class_volume_spike_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_volume_spike_days(daily_class_series_job(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+
+MONTHLY_CLASS_SERIES_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, sentiment, count(*) AS n
+FROM ({ENRICHED_TWEETS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_CLASS_SERIES_SQL = f"""
+SELECT date AS day, sentiment, count(*) AS n FROM ({ENRICHED_TWEETS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+
+def _wide_sql(series_sql: str, period: str) -> str:
+    return f"""
+SELECT {period},
+  CAST(sum(n) FILTER (WHERE sentiment = -1) AS BIGINT) AS n_m1,
+  CAST(sum(n) FILTER (WHERE sentiment = 0) AS BIGINT) AS n_0,
+  CAST(sum(n) FILTER (WHERE sentiment = 1) AS BIGINT) AS n_1,
+  CAST(sum(n) FILTER (WHERE sentiment = 2) AS BIGINT) AS n_2
+FROM ({series_sql}) WHERE sentiment IN (-1, 0, 1, 2) GROUP BY {period}
+"""
+
+
+MONTHLY_CLASS_SERIES_WIDE_SQL = _wide_sql(MONTHLY_CLASS_SERIES_SQL, "month")
+DAILY_CLASS_SERIES_WIDE_SQL = _wide_sql(DAILY_CLASS_SERIES_SQL, "day")
+
+CLASS_SHARE_BY_MONTH_SQL = f"""
+SELECT month, sentiment, n, CAST(sum(n) OVER (PARTITION BY month) AS BIGINT) AS month_total,
+  CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY month) AS share
+FROM ({MONTHLY_CLASS_SERIES_SQL}) WHERE sentiment IN (-1, 0, 1, 2)
+"""
+
+FILLED_DAILY_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_CLASS_SERIES_SQL}) WHERE sentiment IN (-1, 0, 1, 2)),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+cls AS (SELECT unnest([-1, 0, 1, 2]) AS sentiment)
+SELECT cal.day, cls.sentiment, CAST(coalesce(d.n, 0) AS BIGINT) AS n
+FROM cal CROSS JOIN cls LEFT JOIN d ON d.day = cal.day AND d.sentiment = cls.sentiment
+"""
+
+DAILY_CLASS_MOVING_AVERAGE_SQL = f"""
+SELECT day, sentiment, n,
+  CAST(sum(n) OVER (PARTITION BY sentiment ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) / 7
+    AS avg7
+FROM ({FILLED_DAILY_SQL})
+"""
+
+CLASS_VOLUME_SPIKE_DAYS_SQL = f"""
+SELECT day, sentiment, n, mean, sd, (n - mean) / sd AS z FROM (
+  SELECT *, avg(n) OVER (PARTITION BY sentiment) AS mean, stddev_pop(n) OVER (PARTITION BY sentiment) AS sd
+  FROM ({FILLED_DAILY_SQL}))
+WHERE sd > 0 AND n > mean + 3 * sd
+"""

@@ -10,8 +10,8 @@ from stancelens.functions.ids import tweet_id
 from stancelens.functions.labels import CLASS_SUFFIX, CLASSES, opinion_label
 from stancelens.functions.text import retweet_source
 from stancelens.operators.topk import top_k_per_group
-from stancelens.plans.enrich import enriched_from_tables
-from stancelens.plans.hashtags import latest_posts
+from stancelens.plans.enrich import ENRICHED_TWEETS_SQL, LATEST_POSTS_SQL, enriched_from_tables
+from stancelens.plans.hashtags import OPINION_SQL_EXPR, latest_posts
 from stancelens.sources.tables import read_tweets
 
 
@@ -153,3 +153,63 @@ def retweet_source_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weekday_hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_hour_profile(enriched_from_tables(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+
+LANGUAGE_COUNTS_SQL = f"SELECT lang, count(*) AS n FROM ({LATEST_POSTS_SQL}) GROUP BY lang"
+
+ENGLISH_TWEET_TEXTS_SQL = f"""
+SELECT id_str, full_text, "user".id_str AS author_id FROM ({LATEST_POSTS_SQL}) WHERE lang = 'en'
+"""
+
+FIRST_ENGLISH_TWEETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(id_str AS BIGINT), id_str) AS INTEGER) AS rank,
+  id_str, full_text, author_id
+FROM ({ENGLISH_TWEET_TEXTS_SQL}) ORDER BY rank LIMIT 3
+"""
+
+SENTIMENT_CLASS_REPORT_SQL = f"""
+SELECT sentiment, {OPINION_SQL_EXPR} AS opinion, n,
+  CAST(row_number() OVER (ORDER BY n DESC, sentiment NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT sentiment, count(*) AS n FROM ({ENRICHED_TWEETS_SQL}) GROUP BY sentiment)
+"""
+
+LANGUAGE_BY_CLASS_SQL = f"SELECT lang, sentiment, count(*) AS n FROM ({ENRICHED_TWEETS_SQL}) GROUP BY ALL"
+
+TOP_AUTHORS_BY_CLASS_SQL = f"""
+SELECT sentiment, author_id, screen_name, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, author_id) AS rank FROM (
+    SELECT sentiment, "user".id_str AS author_id, arg_max("user".screen_name, fetched_at) AS screen_name,
+      count(*) AS n
+    FROM ({ENRICHED_TWEETS_SQL}) GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+AUTHOR_CLASS_PROFILE_SQL = f"""
+SELECT *, CASE WHEN greatest(n_m1, n_0, n_1, n_2) = 0 THEN NULL
+  WHEN n_m1 = greatest(n_m1, n_0, n_1, n_2) THEN -1
+  WHEN n_0 = greatest(n_m1, n_0, n_1, n_2) THEN 0
+  WHEN n_1 = greatest(n_m1, n_0, n_1, n_2) THEN 1 ELSE 2 END AS dominant
+FROM (
+  SELECT "user".id_str AS author_id, count(*) AS tweets,
+    count(*) FILTER (WHERE sentiment = -1) AS n_m1, count(*) FILTER (WHERE sentiment = 0) AS n_0,
+    count(*) FILTER (WHERE sentiment = 1) AS n_1, count(*) FILTER (WHERE sentiment = 2) AS n_2,
+    count(*) FILTER (WHERE sentiment IS NULL) AS n_null
+  FROM ({ENRICHED_TWEETS_SQL}) GROUP BY 1)
+"""
+
+RETWEET_SOURCE_ACCOUNTS_SQL = f"""
+SELECT sentiment, source, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, source) AS rank FROM (
+    SELECT sentiment, lower(regexp_extract(full_text, '^RT @([A-Za-z0-9_]+):', 1)) AS source, count(*) AS n
+    FROM ({ENRICHED_TWEETS_SQL}) WHERE regexp_matches(full_text, '^RT @[A-Za-z0-9_]+:') GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+SELECT sentiment, CAST(isodow(date) AS INTEGER) AS weekday,
+  CAST(substr(created_at, 12, 2) AS INTEGER) AS hour, count(*) AS n
+FROM ({ENRICHED_TWEETS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""

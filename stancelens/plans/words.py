@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stancelens.functions.labels import CLASSES, opinion_label
 from stancelens.operators.topk import top_k_per_group
-from stancelens.plans.cleaning import clean_tokens_from_tables
+from stancelens.plans.cleaning import CLEAN_LABEL_MESSAGES_SQL, clean_tokens_from_tables
+from stancelens.plans.hashtags import OPINION_SQL_EXPR
 from stancelens.session import fresh_dir
 
 # A word-count map in Python literal style: {'word': 3, "it's": 2}.
@@ -173,3 +174,43 @@ def bigram_counts_by_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinctive_words_by_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinctive_words_by_class(word_counts_by_class(clean_tokens_from_tables(spark, data_dir)))
+
+
+# --- reference SQL (DuckDB) for tests ---------------------------------------------
+
+WORD_COUNTS_BY_CLASS_SQL = f"""
+SELECT sentiment, word, count(*) AS n FROM (
+  SELECT sentiment, unnest(tokens_clean) AS word FROM ({CLEAN_LABEL_MESSAGES_SQL})) GROUP BY ALL
+"""
+
+TOP_WORDS_BY_CLASS_SQL = f"""
+SELECT sentiment, word, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, word) AS rank
+  FROM ({WORD_COUNTS_BY_CLASS_SQL})) WHERE rank <= 10
+"""
+
+WORD_CHART_TABLE_SQL = f"""
+SELECT sentiment, {OPINION_SQL_EXPR} AS title, word, n,
+  CAST(count(*) OVER (PARTITION BY sentiment) + 1 - rank AS INTEGER) AS position
+FROM ({TOP_WORDS_BY_CLASS_SQL})
+"""
+
+BIGRAM_COUNTS_BY_CLASS_SQL = f"""
+SELECT sentiment, tokens_clean[i] AS first, tokens_clean[i + 1] AS second, count(*) AS n FROM (
+  SELECT sentiment, tokens_clean, unnest(range(1, len(tokens_clean))) AS i FROM ({CLEAN_LABEL_MESSAGES_SQL}))
+GROUP BY ALL
+"""
+
+DISTINCTIVE_WORDS_BY_CLASS_SQL = f"""
+WITH c AS (SELECT * FROM ({WORD_COUNTS_BY_CLASS_SQL}) WHERE sentiment IN (-1, 0, 1, 2)),
+tot AS (SELECT sentiment, sum(n) AS a_total FROM c GROUP BY sentiment),
+g AS (SELECT sum(n) AS grand, count(DISTINCT word) AS v FROM c),
+w AS (SELECT word, sum(n) AS wt FROM c GROUP BY word),
+s AS (
+  SELECT c.sentiment, c.word, c.n,
+    ln((c.n + 1) / (tot.a_total + g.v)) - ln((w.wt - c.n + 1) / (g.grand - tot.a_total + g.v)) AS score
+  FROM c JOIN tot USING (sentiment) JOIN w USING (word), g WHERE w.wt >= 20)
+SELECT sentiment, word, n, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY score DESC, word) AS rank FROM s)
+WHERE rank <= 10
+"""
