@@ -1,0 +1,63 @@
+"""Bounded-memory heavy-hitter summaries (Misra-Gries), merged by Spark.
+
+Each task keeps at most ``ceil(1 / eps)`` counters per group while it scans
+its rows; Spark then sums the per-task summaries by key. The merged estimate
+undercounts any item by at most ``eps * N_group`` and never overcounts, so
+ranking by it finds every item whose true count clears the k-th largest by
+more than twice that error.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _prune(counter: dict, k: int) -> None:
+    if len(counter) <= k:
+        return
+    cut = sorted(counter.values(), reverse=True)[k]
+    for item in [i for i, c in counter.items() if c <= cut]:
+        del counter[item]
+    for item in counter:
+        counter[item] -= cut
+
+
+def heavy_hitter_summaries(df: DataFrame, group_col: str, item_col: str, eps: float) -> DataFrame:
+    """Per-task Misra-Gries summaries: ``group, item, count`` with at most 1/eps items per group."""
+    k = math.ceil(1.0 / eps)
+    group_field = df.schema[group_col]
+    item_field = df.schema[item_col]
+    schema = StructType([group_field, item_field, StructField("_count", LongType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict = {}
+        for pdf in batches:
+            counts = pdf.groupby([group_col, item_col], dropna=False).size()
+            for (g, item), c in counts.items():
+                g = None if isinstance(g, float) and math.isnan(g) else g
+                counter = summaries.setdefault(g, {})
+                counter[item] = counter.get(item, 0) + int(c)
+            for counter in summaries.values():
+                _prune(counter, k)
+        rows = [(g, item, c) for g, counter in summaries.items() for item, c in counter.items()]
+        out = pd.DataFrame(rows, columns=[group_col, item_col, "_count"])
+        if not out.empty:
+            out[group_col] = out[group_col].astype("object")
+        yield out
+
+    return df.select(group_col, item_col).mapInPandas(summarize, schema)
+
+
+def approx_item_counts(df: DataFrame, group_col: str, item_col: str, eps: float) -> DataFrame:
+    """Estimated counts per (group, item), error at most ``eps`` times the group's total."""
+    return (
+        heavy_hitter_summaries(df, group_col, item_col, eps)
+        .groupBy(group_col, item_col)
+        .agg(F.sum("_count").cast("long").alias("n"))
+    )

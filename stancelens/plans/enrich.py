@@ -146,6 +146,20 @@ def upsert_enriched(state: DataFrame, batch: DataFrame, key: str = "id_str") ->
     return joined.select(*out).select(*cols)
 
 
+def upsert_enriched_table(spark: SparkSession, state_path: str, batch: DataFrame, out_path: str) -> DataFrame:
+    """Merge ``batch`` into the enriched table stored at ``state_path``, store it at ``out_path``.
+
+    Parquet files are immutable, so the merged table is written as a new
+    version; the stored state is never rewritten in place, which keeps it
+    readable while the merge runs. A merge already finished at ``out_path``
+    is not redone, so a rerun after a stop resumes without duplicates.
+    """
+    if not table_exists(spark, out_path):
+        state = spark.read.schema(ENRICHED).parquet(state_path)
+        upsert_enriched(state, batch).write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(ENRICHED).parquet(out_path)
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 

@@ -9,6 +9,7 @@ from stancelens.functions.dates import month_start, parse_tweet_date
 from stancelens.functions.ids import tweet_id
 from stancelens.functions.labels import CLASSES, opinion_label
 from stancelens.operators.dedup import one_version_per_key
+from stancelens.operators.sketches import approx_item_counts
 from stancelens.operators.topk import top_k_per_group
 from stancelens.plans.enrich import (
     ENRICHED_TWEETS_SQL,
@@ -336,3 +337,16 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS tweets
 FROM t a JOIN t b ON a.id_str = b.id_str AND a.tag < b.tag
 WHERE a.tag IS NOT NULL AND b.tag IS NOT NULL GROUP BY ALL
 """
+
+
+def approx_top_hashtags(enriched: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
+    """Each class's ``k`` most used hashtags from bounded-memory summaries, in one pass."""
+    uses = class_hashtags(enriched).withColumn("sentiment", F.col("sentiment").cast("int"))
+    counts = approx_item_counts(uses, "sentiment", "hashtag", eps)
+    return top_k_per_group(counts, ["sentiment"], [F.desc("n"), F.asc("hashtag")], k).select(
+        F.col("sentiment").cast("int"), "hashtag", "n", F.col("rank").cast("int")
+    )
+
+
+def approx_top_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_top_hashtags(enriched_from_tables(spark, data_dir))

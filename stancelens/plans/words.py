@@ -14,6 +14,9 @@ from stancelens.session import fresh_dir
 # A word-count map in Python literal style: {'word': 3, "it's": 2}.
 FREQUENCY_MAPS_TYPE = "array<map<string,bigint>>"
 
+# A Python \xNN escape: a backslash that is not itself escaped, then x and two hex digits.
+PY_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9A-Fa-f]{2})"
+
 
 def word_counts_by_class(clean: DataFrame) -> DataFrame:
     """Occurrences of every cleaned word per class, repeats within a message included.
@@ -83,9 +86,12 @@ def parse_frequency_maps(lines: DataFrame, classes=CLASSES, col: str = "value")
     to ``classes[i]``. An empty map gives no rows.
     """
     code = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("_pos") + 1)
+    # Python writes a non-printable Latin-1 character such as a no-break
+    # space as \xNN; the JSON reader knows the same character as \u00NN.
+    text = F.regexp_replace(F.col(col), PY_HEX_ESCAPE, "$1\\\\u00$2")
     maps = lines.select(
         F.posexplode(
-            F.from_json(F.col(col), FREQUENCY_MAPS_TYPE, {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
+            F.from_json(text, FREQUENCY_MAPS_TYPE, {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
         ).alias("_pos", "_map")
     )
     return maps.select(
