@@ -9,11 +9,31 @@ neither grows its plan nor recomputes from the start after a lost executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from stancelens.session import checkpoint_root
 
 
+def _materialize(df: DataFrame, cut_lineage: bool) -> DataFrame:
+    """Keep ``df`` in the cache (filled by its first use); every few steps also checkpoint.
+
+    A checkpoint cuts the plan (so it does not grow with the iteration count)
+    and keeps finished work on the shared file system if an executor is lost.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cut_lineage:
+        cut = df.checkpoint(eager=True)
+        df.unpersist()
+        return cut
+    return df
+
+
+def _dangling_mass(ranks: DataFrame) -> float:
+    """Total score of nodes without out-edges (this scan also fills the cache)."""
+    return float(ranks.agg(F.sum(F.when(~F.col("_out"), F.col("score")).otherwise(F.lit(0.0)))).first()[0] or 0.0)
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -21,59 +41,66 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
+    max_iter: int = 300,
     check_every: int = 5,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """``node, score``: weighted PageRank with dangling mass spread evenly.
 
     score(v) = (1 - d)/N + d * (sum over u->v of score(u) * w(u,v)/W(u) + D/N),
-    D the total score of nodes without out-edges. Scores sum to 1. Stops when
-    the L1 change over a block of iterations falls below ``tol``.
+    D the total score of nodes without out-edges. Scores sum to 1. Every
+    ``check_every`` iterations the L1 change of one step is measured; the
+    loop stops when it falls below ``tol``.
+
+    The normalised edges are hash-partitioned on the source once, so each
+    step shuffles only the current scores, never the edge table.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
+    norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    norm = _materialize(norm.repartition("src"), cut_lineage=True)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
     nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_out", F.lit(False)).alias("_out"))
-    nodes = nodes.checkpoint()
+    nodes = _materialize(nodes.repartition("node"), cut_lineage=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    ranks = nodes.select("node", "_out", F.lit(1.0 / n).alias("score"))
-    prev = ranks
+    ranks = _materialize(nodes.select("node", "_out", F.lit(1.0 / n).alias("score")), cut_lineage=False)
+    # The dangling mass is one number read from the cached scores, so each
+    # step's plan refers to the previous scores only once.
+    dangling = _dangling_mass(ranks)
     for i in range(1, max_iter + 1):
-        # Total score of nodes without out-edges, as a scalar subquery.
-        dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         contrib = (
             norm.join(ranks.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
         )
-        ranks = (
-            nodes.join(contrib, "node", "left")
-            .select(
-                "node",
-                "_out",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + dangling / F.lit(float(n)))
-                ).alias("score"),
-            )
-            .checkpoint()
+        step = nodes.join(contrib, "node", "left").select(
+            "node",
+            "_out",
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(float(dangling) / n))
+            ).alias("score"),
         )
-        if i % check_every == 0 or i == max_iter:
+        step = _materialize(step, cut_lineage=i % checkpoint_every == 0)
+        dangling = _dangling_mass(step)
+        done = False
+        if i % check_every == 0:
             delta = (
-                ranks.alias("a")
-                .join(prev.alias("b"), "node")
+                step.alias("a")
+                .join(ranks.alias("b"), "node")
                 .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))).alias("d"))
                 .first()["d"]
             )
-            prev = ranks
-            if delta is not None and delta < tol:
-                break
+            done = delta is not None and delta < tol
+        ranks.unpersist()
+        ranks = step
+        if done:
+            break
     return ranks.select("node", "score")
 
 

@@ -29,7 +29,7 @@ BINARY_FILE = StructType(
 )
 
 
-def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
     """ZIP files under ``landing`` as a stream of archive rows, oldest first.
 
     ``path`` is the file's path relative to the parent of ``landing``, so an

@@ -45,7 +45,7 @@ PAYLOAD = StructType(
 SEEN_STATE = StructType([StructField("seen", StringType())])
 
 
-def tweet_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def tweet_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
     """Post files in ``landing`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(TWEETS)
