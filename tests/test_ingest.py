@@ -122,3 +122,26 @@ def test_counts_add_up_on_tables(spark, sf001):
             continue
         records = [rec for rec in csv.reader(io.StringIO(text, newline=""))][1:]
         assert per_archive.get(r.path, 0) == len([rec for rec in records if rec])
+
+
+def test_plain_files_read_like_archive_members(spark, scratch):
+    from stancelens.sources.files import read_labels_csv, read_tweets_jsonl
+
+    import os
+
+    os.makedirs(scratch + "/csv")
+    with open(scratch + "/csv/labels.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(LABEL_CSV)
+    labels = read_labels_csv(spark, scratch + "/csv")
+    ok = sorted((r.sentiment, r.message, r.tweetid) for r in labels.where("reason IS NULL").collect())
+    assert ok == sorted([
+        (1, "plain, with comma", 101), (1, "plain, with comma", 101),
+        (-1, 'she said "hoax"', 102), (2, "two\nlines", 103),
+    ])
+    assert labels.where("reason IS NOT NULL").count() == 5
+    os.makedirs(scratch + "/jsonl")
+    with open(scratch + "/jsonl/posts.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(TWEET_LINES) + "\n")
+    posts = read_tweets_jsonl(spark, scratch + "/jsonl")
+    assert sorted(r.id_str for r in posts.where("reason IS NULL").collect()) == ["201", "202"]
+    assert posts.where("reason IS NOT NULL").count() == 4
