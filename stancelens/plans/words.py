@@ -121,28 +121,27 @@ def distinctive_words_by_class(counts: DataFrame, min_total: int = 20, k: int =
 
     score = ln((a + 1) / (A + V)) - ln((b + 1) / (B + V)) with a the word's
     count in the class, b in the others, A and B the token totals and V the
-    vocabulary size. The class totals and V are a few numbers computed by one
-    small aggregation first; the per-word total is a window over the word.
+    vocabulary size. Everything is one plan: the class totals are a
+    four-row aggregate joined on the class, the grand total and V are scalar
+    subqueries, and the per-word total is a window over the word. The word
+    counts are shuffled once and the exchange is reused by every branch.
     """
     c = counts.where(F.col("sentiment").isin(*CLASSES))
-    totals = {r["sentiment"]: r["A"] for r in c.groupBy("sentiment").agg(F.sum("n").alias("A")).collect()}
-    vocab = c.select("word").distinct().count()
-    grand = sum(totals.values())
-    class_total = F.lit(0).cast("long")
-    for code, a in totals.items():
-        class_total = F.when(F.col("sentiment") == F.lit(code), F.lit(a)).otherwise(class_total)
+    class_totals = c.groupBy("sentiment").agg(F.sum("n").alias("_A"))
+    grand = class_totals.agg(F.sum("_A")).scalar()
+    vocab = c.agg(F.count_distinct("word")).scalar()
     w = Window.partitionBy("word")
     scored = (
         c.withColumn("_wt", F.sum("n").over(w))
         .where(F.col("_wt") >= F.lit(min_total))
-        .withColumn("_A", class_total)
+        .join(class_totals, "sentiment")
         .select(
             "sentiment",
             "word",
             "n",
             (
-                F.log((F.col("n") + 1) / (F.col("_A") + F.lit(vocab)))
-                - F.log((F.col("_wt") - F.col("n") + 1) / (F.lit(grand) - F.col("_A") + F.lit(vocab)))
+                F.log((F.col("n") + 1) / (F.col("_A") + vocab))
+                - F.log((F.col("_wt") - F.col("n") + 1) / (grand - F.col("_A") + vocab))
             ).alias("score"),
         )
     )
