@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.functions.text import retweet_source
 from stancelens.operators.graph import connected_components, pagerank
+from stancelens.operators.topk import global_row_number
 from stancelens.plans.hashtags import hashtag_cooccurrence_pairs, latest_posts
 from stancelens.sources.tables import read_tweets
 
@@ -22,11 +23,9 @@ def retweet_edges(posts: DataFrame) -> DataFrame:
 def retweet_influence_rank(posts: DataFrame) -> DataFrame:
     """Accounts ranked by PageRank (damping 0.85) in the weighted retweet graph."""
     scores = pagerank(retweet_edges(posts))
-    # One row per account; the final ranking is a global order, computed by
-    # Spark's range-partitioned sort rather than on the driver.
-    w = Window.orderBy(F.desc("score"), F.asc("account"))
     ranked = scores.select(F.col("node").alias("account"), F.col("score").cast("double"))
-    return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = global_row_number(ranked, [F.desc("score"), F.asc("account")])
+    return ranked.select("account", "score", F.col("rank").cast("int"))
 
 
 def hashtag_communities(pairs: DataFrame, min_tweets: int = 3) -> DataFrame:

@@ -88,3 +88,16 @@ def test_hashtag_communities_on_tables(spark, sf001):
         sizes[c] = sizes.get(c, 0) + 1
     got = {r.hashtag: (r.component, r.size) for r in hashtag_communities(pairs).collect()}
     assert got == {h: (c, sizes[c]) for h, c in comp.items()}
+
+
+def test_global_row_number_is_a_total_order(spark):
+    from pyspark.sql import functions as F
+
+    from stancelens.operators.topk import global_row_number
+
+    # Made-up scores with many ties on the score, spread over several partitions.
+    rows = [(f"k{i:04d}", float(i % 7)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "key string, score double").repartition(9)
+    got = {r.key: r.rank for r in global_row_number(df, [F.desc("score"), F.asc("key")]).collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
