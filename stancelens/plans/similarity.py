@@ -3,8 +3,8 @@
 Banded MinHash (locality-sensitive hashing) in Spark SQL:
 
 1. S(t) = sorted distinct tokens of each tweet id (union over its rows).
-2. Identical sets are collapsed first, so a text copied under many ids is
-   hashed and compared once.
+2. Identical sets are collapsed first (keyed by a 128-bit hash of the sorted
+   set), so a text copied under many ids is hashed and compared once.
 3. Each distinct set gets ``bands * rows`` MinHash values (native array
    expressions) and one key per band; sets sharing a band key become
    candidates through an equi-join on (band, key). A pair with Jaccard 0.8
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from stancelens.plans.cleaning import clean_tokens_from_tables
 
 
+SET_KEY_SEED = 1_540_483_477
+
+
 def token_sets(clean: DataFrame) -> DataFrame:
     """``tweetid, tokens``: the sorted distinct tokens over all rows of an id."""
     return clean.groupBy("tweetid").agg(
@@ -54,31 +57,40 @@ def jaccard(a, b):
 
 
 def near_duplicate_messages(clean: DataFrame, threshold: float = 0.8, bands: int = 10, rows: int = 5) -> DataFrame:
-    """``tweetid_a < tweetid_b, jaccard`` for id pairs whose word sets have Jaccard >= threshold."""
-    per_id = token_sets(clean).where(F.size("tokens") > 0)
-    sets = per_id.groupBy("tokens").agg(F.collect_list("tweetid").alias("ids")).withColumn(
-        "set_id", F.xxhash64(F.col("tokens"))
-    )
-    keys = minhash_band_keys(sets.select("set_id", "tokens"), bands, rows)
+    """``tweetid_a < tweetid_b, jaccard`` for id pairs whose word sets have Jaccard >= threshold.
+
+    Ids stay one row each (``set_id, tweetid``) rather than a list per set,
+    so a text shared by very many ids is never one huge row; joins on
+    ``set_id`` let adaptive execution split such a hot set across tasks.
+    """
+    # A 128-bit key (two differently seeded 64-bit hashes): at a billion
+    # distinct sets the chance that two of them share a key stays negligible.
+    set_key = F.struct(F.xxhash64(F.col("tokens")).alias("h1"), F.xxhash64(F.lit(SET_KEY_SEED), F.col("tokens")).alias("h2"))
+    per_id = token_sets(clean).where(F.size("tokens") > 0).withColumn("set_id", set_key)
+    members = per_id.select("set_id", "tweetid")
+    sets = per_id.groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+    keys = minhash_band_keys(sets, bands, rows)
     a, b = keys.alias("a"), keys.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")))
         .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
         .distinct()
     )
-    sa = sets.select(F.col("set_id").alias("sa"), F.col("tokens").alias("ta"), F.col("ids").alias("ia"))
-    sb = sets.select(F.col("set_id").alias("sb"), F.col("tokens").alias("tb"), F.col("ids").alias("ib"))
+    sa = sets.select(F.col("set_id").alias("sa"), F.col("tokens").alias("ta"))
+    sb = sets.select(F.col("set_id").alias("sb"), F.col("tokens").alias("tb"))
     verified = (
         cand.join(sa, "sa").join(sb, "sb")
-        .withColumn("jaccard", jaccard(F.col("ta"), F.col("tb")).cast("double"))
+        .select("sa", "sb", jaccard(F.col("ta"), F.col("tb")).cast("double").alias("jaccard"))
         .where(F.col("jaccard") >= F.lit(threshold))
     )
-    across = verified.select(F.explode("ia").alias("x"), "ib", "jaccard").select(
-        "x", F.explode("ib").alias("y"), "jaccard"
-    )
-    same = sets.where(F.size("ids") >= 2).select(F.explode("ids").alias("x"), "ids").select(
-        "x", F.explode("ids").alias("y"), F.lit(1.0).alias("jaccard")
-    ).where(F.col("x") < F.col("y"))
+    ma = members.select(F.col("set_id").alias("sa"), F.col("tweetid").alias("x"))
+    mb = members.select(F.col("set_id").alias("sb"), F.col("tweetid").alias("y"))
+    across = verified.join(ma, "sa").join(mb, "sb").select("x", "y", "jaccard")
+    # Ids sharing one identical set are pairs with Jaccard 1; they are part of
+    # the answer, so this join is as large as its share of the output.
+    m1 = members.select("set_id", F.col("tweetid").alias("x"))
+    m2 = members.select("set_id", F.col("tweetid").alias("y"))
+    same = m1.join(m2, "set_id").where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("jaccard"))
     pairs = across.unionByName(same)
     return pairs.select(
         F.least("x", "y").alias("tweetid_a"), F.greatest("x", "y").alias("tweetid_b"), "jaccard"
