@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,18 +16,18 @@ def one_version_per_key(
     """One row per ``key``: the row with the latest (or earliest) ``order`` value.
 
     Rows tied on ``order`` are copies of one another, so any of them is the
-    answer. One grouped aggregation: Spark combines partially before the
-    shuffle, so a key fetched many times costs one row per map task.
+    answer. Written as ``row_number() = 1`` over the key: Spark keeps the
+    first row of each key in every map task before the shuffle (a partial
+    group limit), so a key fetched many times moves one row per task, and
+    Catalyst prunes columns the caller never reads down to the Parquet scan
+    (an aggregate over a struct of all columns would read them all).
     ``count_col`` adds the number of input rows of each key.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    pick = F.max_by if latest else F.min_by
-    aggs = [pick(F.struct(*others), F.col(order)).alias("_row")]
+    o = F.col(order).desc_nulls_last() if latest else F.col(order).asc_nulls_last()
+    w = Window.partitionBy(*keys).orderBy(o)
+    out = df.withColumn("_rn", F.row_number().over(w))
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col("_row." + c).alias(c) for c in df.columns]
-    if count_col:
-        cols.append(F.col(count_col))
-    return out.select(*cols)
+        out = out.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    out = out.where(F.col("_rn") == F.lit(1))
+    return out.select(*df.columns, *([count_col] if count_col else []))
