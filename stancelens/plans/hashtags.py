@@ -350,3 +350,47 @@ def approx_top_hashtags(enriched: DataFrame, k: int = 10, eps: float = 0.001) ->
 
 def approx_top_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_hashtags(enriched_from_tables(spark, data_dir))
+
+
+def hashtag_stance_lift(enriched: DataFrame, min_total: int = 20) -> DataFrame:
+    """How a hashtag shifts the stance mix: its class shares against all hashtag uses.
+
+    Over uses of labelled posts (classes -1, 0, 1, 2): for a hashtag with at
+    least ``min_total`` uses, share = uses in the class / the hashtag's uses,
+    base = the class's uses of any hashtag / all uses, lift = share / base.
+    A lift above 1 means posts carrying the hashtag lean to that class. The
+    per-hashtag total is a window over at most four rows; the class totals
+    are a four-row aggregate joined on the class, the grand total a scalar
+    subquery.
+    """
+    counts = hashtag_counts_by_class(enriched).where(F.col("sentiment").isin(*CLASSES))
+    class_totals = counts.groupBy("sentiment").agg(F.sum("n").alias("_class_n"))
+    grand = class_totals.agg(F.sum("_class_n")).scalar()
+    per_tag = counts.withColumn("total", F.sum("n").over(Window.partitionBy("hashtag")))
+    kept = per_tag.where(F.col("total") >= F.lit(min_total)).join(class_totals, "sentiment")
+    share = F.col("n") / F.col("total")
+    return kept.select(
+        "hashtag",
+        F.col("sentiment").cast("int"),
+        "n",
+        F.col("total").cast("long"),
+        share.cast("double").alias("share"),
+        (share / (F.col("_class_n") / grand)).cast("double").alias("lift"),
+    )
+
+
+def hashtag_stance_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtag_stance_lift(enriched_from_tables(spark, data_dir))
+
+
+HASHTAG_STANCE_LIFT_SQL = f"""
+WITH c AS (SELECT * FROM ({HASHTAG_COUNTS_BY_CLASS_SQL}) WHERE sentiment IN (-1, 0, 1, 2)),
+ct AS (SELECT sentiment, sum(n) AS cn FROM c GROUP BY sentiment),
+g AS (SELECT sum(n) AS gn FROM c),
+t AS (SELECT hashtag, sum(n) AS total FROM c GROUP BY hashtag)
+SELECT c.hashtag, CAST(c.sentiment AS INTEGER) AS sentiment, c.n, CAST(t.total AS BIGINT) AS total,
+  CAST(c.n AS DOUBLE) / t.total AS share,
+  (CAST(c.n AS DOUBLE) / t.total) / (CAST(ct.cn AS DOUBLE) / g.gn) AS lift
+FROM c JOIN t USING (hashtag) JOIN ct USING (sentiment), g
+WHERE t.total >= 20
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stancelens.functions.dates import tweet_hour
+from stancelens.functions.dates import month_start, tweet_hour
 from stancelens.functions.ids import tweet_id
 from stancelens.functions.labels import CLASS_SUFFIX, CLASSES, opinion_label
 from stancelens.functions.text import retweet_source
@@ -213,3 +213,58 @@ SELECT sentiment, CAST(isodow(date) AS INTEGER) AS weekday,
   CAST(substr(created_at, 12, 2) AS INTEGER) AS hour, count(*) AS n
 FROM ({ENRICHED_TWEETS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
 """
+
+
+def author_stance_drift(enriched: DataFrame, min_posts: int = 10) -> DataFrame:
+    """Per author and month: the class shares of their posts and the change since their previous month.
+
+    Over labelled posts (classes -1, 0, 1, 2) with a calendar day, for authors
+    with at least ``min_posts`` such posts. ``prev_month`` is the author's
+    previous month with posts; ``delta_1`` and ``delta_m1`` are the changes of
+    the believer and denier shares since then (NULL in an author's first
+    month). The per-author window covers one row per month, so even an
+    author with a tenth of all posts is a few dozen rows there.
+    """
+    s = F.col("sentiment")
+    posts = enriched.where(s.isin(*CLASSES) & F.col("date").isNotNull()).select(
+        F.col("user.id_str").alias("author_id"), month_start(F.col("date")).alias("month"), "sentiment"
+    )
+    monthly = posts.groupBy("author_id", "month").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count_if(s == F.lit(c)).alias(f"_n{CLASS_SUFFIX[c]}") for c in CLASSES],
+    )
+    monthly = monthly.withColumn("_total", F.sum("posts").over(Window.partitionBy("author_id")))
+    monthly = monthly.where(F.col("_total") >= F.lit(min_posts))
+    shares = [(F.col(f"_n{CLASS_SUFFIX[c]}") / F.col("posts")).cast("double").alias(f"share_{CLASS_SUFFIX[c]}") for c in CLASSES]
+    w = Window.partitionBy("author_id").orderBy("month")
+    out = monthly.select("author_id", "month", "posts", *shares)
+    return out.select(
+        "*",
+        F.lag("month").over(w).alias("prev_month"),
+        (F.col("share_1") - F.lag("share_1").over(w)).alias("delta_1"),
+        (F.col("share_m1") - F.lag("share_m1").over(w)).alias("delta_m1"),
+    )
+
+
+def author_stance_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_stance_drift(enriched_from_tables(spark, data_dir))
+
+
+AUTHOR_STANCE_DRIFT_SQL = f"""
+WITH p AS (
+  SELECT "user".id_str AS author_id, CAST(date_trunc('month', date) AS DATE) AS month, sentiment
+  FROM ({ENRICHED_TWEETS_SQL}) WHERE sentiment IN (-1, 0, 1, 2) AND date IS NOT NULL),
+m AS (
+  SELECT author_id, month, count(*) AS posts,
+    count(*) FILTER (WHERE sentiment = -1) AS a, count(*) FILTER (WHERE sentiment = 0) AS b,
+    count(*) FILTER (WHERE sentiment = 1) AS c, count(*) FILTER (WHERE sentiment = 2) AS d
+  FROM p GROUP BY ALL),
+k AS (SELECT author_id FROM p GROUP BY author_id HAVING count(*) >= 10),
+s AS (
+  SELECT author_id, month, posts, CAST(a AS DOUBLE) / posts AS share_m1, CAST(b AS DOUBLE) / posts AS share_0,
+    CAST(c AS DOUBLE) / posts AS share_1, CAST(d AS DOUBLE) / posts AS share_2
+  FROM m WHERE author_id IN (SELECT author_id FROM k))
+SELECT *, lag(month) OVER w AS prev_month, share_1 - lag(share_1) OVER w AS delta_1,
+  share_m1 - lag(share_m1) OVER w AS delta_m1
+FROM s WINDOW w AS (PARTITION BY author_id ORDER BY month)
+"""

@@ -69,6 +69,8 @@ CASES = {
     "keyword_message_count": (labels.keyword_message_count_job, labels.KEYWORD_MESSAGE_COUNT_SQL),
     "retweet_share_by_class": (labels.retweet_share_by_class_job, labels.RETWEET_SHARE_BY_CLASS_SQL),
     "mention_counts_by_class": (labels.mention_counts_by_class_job, labels.MENTION_COUNTS_BY_CLASS_SQL),
+    "hashtag_stance_lift": (hashtags.hashtag_stance_lift_job, hashtags.HASHTAG_STANCE_LIFT_SQL),
+    "author_stance_drift": (tweets.author_stance_drift_job, tweets.AUTHOR_STANCE_DRIFT_SQL),
 }
 
 
