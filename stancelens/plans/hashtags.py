@@ -360,12 +360,12 @@ def hashtag_stance_lift(enriched: DataFrame, min_total: int = 20) -> DataFrame:
     base = the class's uses of any hashtag / all uses, lift = share / base.
     A lift above 1 means posts carrying the hashtag lean to that class. The
     per-hashtag total is a window over at most four rows; the class totals
-    are a four-row aggregate joined on the class, the grand total a scalar
-    subquery.
+    and their sum are a four-row table joined on the class.
     """
     counts = hashtag_counts_by_class(enriched).where(F.col("sentiment").isin(*CLASSES))
     class_totals = counts.groupBy("sentiment").agg(F.sum("n").alias("_class_n"))
-    grand = class_totals.agg(F.sum("_class_n")).scalar()
+    # The grand total over the (at most four) class rows.
+    class_totals = class_totals.withColumn("_grand", F.sum("_class_n").over(Window.partitionBy()))
     per_tag = counts.withColumn("total", F.sum("n").over(Window.partitionBy("hashtag")))
     kept = per_tag.where(F.col("total") >= F.lit(min_total)).join(class_totals, "sentiment")
     share = F.col("n") / F.col("total")
@@ -375,7 +375,7 @@ def hashtag_stance_lift(enriched: DataFrame, min_total: int = 20) -> DataFrame:
         "n",
         F.col("total").cast("long"),
         share.cast("double").alias("share"),
-        (share / (F.col("_class_n") / grand)).cast("double").alias("lift"),
+        (share / (F.col("_class_n") / F.col("_grand"))).cast("double").alias("lift"),
     )
 
 
