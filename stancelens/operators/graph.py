@@ -73,18 +73,27 @@ def pagerank(
     # step's plan refers to the previous scores only once.
     dangling = _dangling_mass(ranks)
     for i in range(1, max_iter + 1):
-        contrib = (
-            norm.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
+        # Every node appears once with no contribution (so nodes without
+        # in-edges stay), and once per in-edge with its share; one grouped
+        # sum, combined before the shuffle, gives the next scores.
+        shares = norm.join(ranks.select(F.col("node").alias("src"), "score"), "src").select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("_out"), (F.col("score") * F.col("p")).alias("_c")
         )
-        step = nodes.join(contrib, "node", "left").select(
-            "node",
-            "_out",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(float(dangling) / n))
-            ).alias("score"),
+        # Taken from the fixed node table, so each step's plan refers to the
+        # previous scores only once and grows linearly until the next checkpoint.
+        everyone = nodes.select("node", "_out", F.lit(0.0).alias("_c"))
+        step = (
+            everyone.unionByName(shares)
+            .groupBy("node")
+            .agg(F.max("_out").alias("_out"), F.sum("_c").alias("_c"))
+            .select(
+                "node",
+                "_out",
+                (
+                    F.lit((1.0 - damping) / n)
+                    + F.lit(damping) * (F.col("_c") + F.lit(float(dangling) / n))
+                ).alias("score"),
+            )
         )
         step = _materialize(step, cut_lineage=i % checkpoint_every == 0)
         dangling = _dangling_mass(step)
