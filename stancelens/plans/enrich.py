@@ -28,15 +28,19 @@ def latest_tweet_versions(tweets: DataFrame) -> DataFrame:
 def enrich_tweets(tweets: DataFrame, labels: DataFrame) -> DataFrame:
     """Latest version of every post with its ``sentiment`` and ``date``.
 
-    The posts are hash-partitioned once on the 64-bit id; keeping the latest
-    version groups on (id, id_str) inside that partitioning, and the label
-    aggregation is partitioned on the same id, so the join needs no further
-    shuffle of the posts.
+    The posts are hash-partitioned once on a key that is the 64-bit id, or
+    for an id_str that is not a valid id a hash of the text (so such posts
+    spread over partitions instead of piling up on a NULL key). Keeping the
+    latest version groups on (key, id_str) inside that partitioning, and the
+    label aggregate is partitioned on the id, so the join on the key (for
+    valid ids only) needs no further shuffle of the posts and the table is
+    scanned once.
     """
-    t = tweets.select(*TWEET_COLUMNS).withColumn("_tid", tweet_id(F.col("id_str"))).repartition("_tid")
-    latest = one_version_per_key(t, ["_tid", "id_str"], "fetched_at", latest=True)
+    t = tweets.select(*TWEET_COLUMNS).withColumn("_tid", tweet_id(F.col("id_str")))
+    t = t.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col("id_str")))).repartition("_k")
+    latest = one_version_per_key(t, ["_k", "id_str"], "fetched_at", latest=True)
     lab = label_per_id(labels)
-    joined = latest.join(lab, latest["_tid"] == lab["tweetid"], "left")
+    joined = latest.join(lab, (latest["_k"] == lab["tweetid"]) & latest["_tid"].isNotNull(), "left")
     return joined.select(
         *[latest[c] for c in TWEET_COLUMNS],
         lab["sentiment"].cast("int").alias("sentiment"),
