@@ -55,14 +55,17 @@ def tweet_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state):
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    first = pdf.sort_values(["fetched_at"], kind="stable").iloc[[0]]
-    state.update(("1",))
-    yield first
+    """Emit the earliest copy of an id not seen before; remember the id."""
+    best = None
+    for pdf in batches:
+        if state.exists or pdf.empty:
+            continue
+        i = int(pdf["fetched_at"].values.argmin())
+        if best is None or pdf["fetched_at"].iat[i] < best["fetched_at"].iat[0]:
+            best = pdf.iloc[i : i + 1]
+    if best is not None:
+        state.update(("1",))
+        yield best
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
