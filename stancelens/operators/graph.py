@@ -43,7 +43,7 @@ def pagerank(
     tol: float = 1e-10,
     max_iter: int = 300,
     check_every: int = 5,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """``node, score``: weighted PageRank with dangling mass spread evenly.
 
