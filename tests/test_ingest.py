@@ -6,8 +6,11 @@ import csv
 import datetime as dt
 import io
 import json
+import re
 import zipfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stancelens.plans import ingest
@@ -145,3 +148,63 @@ def test_plain_files_read_like_archive_members(spark, scratch):
     posts = read_tweets_jsonl(spark, scratch + "/jsonl")
     assert sorted(r.id_str for r in posts.where("reason IS NULL").collect()) == ["201", "202"]
     assert posts.where("reason IS NOT NULL").count() == 4
+
+
+def _python_members(spark, data_dir):
+    for r in read_archives(spark, data_dir).collect():
+        try:
+            with zipfile.ZipFile(io.BytesIO(bytes(r.content))) as z:
+                yield r.path, {i.filename: z.read(i) for i in z.infolist()}
+        except Exception:
+            continue
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_label_rows_equal_python_csv_on_tables(spark, which, request):
+    sf001 = request.getfixturevalue(which)
+    want = Counter()
+    for path, members in _python_members(spark, sf001):
+        data = members.get("twitter_sentiment_data.csv")
+        if data is None:
+            continue
+        rows = csv.reader(io.StringIO(data.decode("utf-8-sig", errors="replace"), newline=""))
+        header = [h.strip() for h in next(rows)]
+        at = {h: i for i, h in enumerate(header)}
+        for rec in rows:
+            if not rec:
+                continue
+            s, m, t = (rec[at[k]] if at.get(k, 99) < len(rec) else "" for k in ("sentiment", "message", "tweetid"))
+            if re.fullmatch(r"-?[0-9]{1,10}", s) and int(s) in (-1, 0, 1, 2) and re.fullmatch(r"[0-9]{1,19}", t) and int(t) < 2**63:
+                want[(int(s), m, int(t), path)] += 1
+    got = Counter(
+        (r.sentiment, r.message, r.tweetid, r.archive)
+        for r in ingest.label_rows(ingest.validated_label_records(read_archives(spark, sf001))).collect()
+    )
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tweet_rows_equal_python_json_on_tables(spark, which, request):
+    sf001 = request.getfixturevalue(which)
+    want = Counter()
+    for path, members in _python_members(spark, sf001):
+        data = members.get("data_coll.jsonl")
+        if data is None:
+            continue
+        for line in data.decode("utf-8", errors="replace").split("\n"):
+            line = line[:-1] if line.endswith("\r") else line
+            if not line:
+                continue
+            try:
+                doc = json.loads(line)
+            except ValueError:
+                continue
+            if not isinstance(doc, dict) or not isinstance(doc.get("id_str"), str) or not re.fullmatch(r"[0-9]+", doc["id_str"]):
+                continue
+            tags = ((doc.get("entities") or {}).get("hashtags"))
+            want[(doc["id_str"], doc.get("full_text"), None if tags is None else tuple(h.get("text") for h in tags), path)] += 1
+    got = Counter(
+        (r.id_str, r.full_text, None if r.entities is None or r.entities.hashtags is None else tuple(h.text for h in r.entities.hashtags), r.archive)
+        for r in ingest.tweet_rows(ingest.validated_json_lines(read_archives(spark, sf001))).collect()
+    )
+    assert got == want
