@@ -125,22 +125,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_iter:
         edges.select(F.col(a).alias("x"), F.col(b).alias("y"))
         .union(edges.select(F.col(b).alias("x"), F.col(a).alias("y")))
         .distinct()
-        .checkpoint()
     )
-    labels = und.select(F.col("x").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    und = _materialize(und, cut_lineage=True)
+    labels = und.select(F.col("x").alias("node")).distinct().withColumn("component", F.col("node"))
+    labels = _materialize(labels, cut_lineage=True)
     for _ in range(max_iter):
         proposals = und.join(labels.select(F.col("node").alias("y"), F.col("component").alias("_l")), "y").groupBy(
             F.col("x").alias("node")
         ).agg(F.min("_l").alias("_m"))
-        new = (
-            labels.join(proposals, "node", "left")
-            .select("node", F.least(F.col("component"), F.coalesce(F.col("_m"), F.col("component"))).alias("component"))
-            .checkpoint()
+        smallest = F.least(F.col("component"), F.coalesce(F.col("_m"), F.col("component")))
+        # Each step is checkpointed (computed once, then read back) together
+        # with a flag of whether its label moved, so counting the moves reads
+        # the stored step instead of joining the old and new labels again.
+        new = labels.join(proposals, "node", "left").select(
+            "node", smallest.alias("component"), (smallest < F.col("component")).alias("_moved")
         )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = _materialize(new, cut_lineage=True)
+        moved = new.where(F.col("_moved")).limit(1).count()
+        labels = new.select("node", "component")
+        if moved == 0:
             break
     return labels
