@@ -184,3 +184,37 @@ SELECT day, sentiment, n, mean, sd, (n - mean) / sd AS z FROM (
   FROM ({FILLED_DAILY_SQL}))
 WHERE sd > 0 AND n > mean + 3 * sd
 """
+
+
+def language_stance_series(enriched: DataFrame, min_posts: int = 1) -> DataFrame:
+    """Per language and month, each stance class's share of the labelled, dated posts.
+
+    ``posts`` counts the language's labelled posts of the month; a class with
+    no post that month has no row. One grouped count, partially combined
+    before the shuffle, and a window over the (language, month) cell, which
+    holds at most four rows.
+    """
+    posts = enriched.where(F.col("sentiment").isin(*CLASSES) & F.col("date").isNotNull())
+    counts = posts.groupBy("lang", month_start(F.col("date")).alias("month"), "sentiment").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cell = Window.partitionBy("lang", "month")
+    with_total = counts.withColumn("posts", F.sum("n").over(cell))
+    return with_total.where(F.col("posts") >= F.lit(min_posts)).select(
+        "lang", "month", F.col("sentiment").cast("int"), "n", F.col("posts").cast("long"),
+        (F.col("n") / F.col("posts")).cast("double").alias("share"),
+    )
+
+
+def language_stance_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return language_stance_series(enriched_from_tables(spark, data_dir))
+
+
+LANGUAGE_STANCE_SERIES_SQL = f"""
+SELECT lang, month, CAST(sentiment AS INTEGER) AS sentiment, n, CAST(posts AS BIGINT) AS posts,
+  CAST(n AS DOUBLE) / posts AS share
+FROM (
+  SELECT *, sum(n) OVER (PARTITION BY lang, month) AS posts FROM (
+    SELECT lang, CAST(date_trunc('month', date) AS DATE) AS month, sentiment, count(*) AS n
+    FROM ({ENRICHED_TWEETS_SQL}) WHERE sentiment IN (-1, 0, 1, 2) AND date IS NOT NULL GROUP BY ALL))
+"""

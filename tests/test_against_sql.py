@@ -71,6 +71,7 @@ CASES = {
     "mention_counts_by_class": (labels.mention_counts_by_class_job, labels.MENTION_COUNTS_BY_CLASS_SQL),
     "hashtag_stance_lift": (hashtags.hashtag_stance_lift_job, hashtags.HASHTAG_STANCE_LIFT_SQL),
     "author_stance_drift": (tweets.author_stance_drift_job, tweets.AUTHOR_STANCE_DRIFT_SQL),
+    "language_stance_series": (timeseries.language_stance_series_job, timeseries.LANGUAGE_STANCE_SERIES_SQL),
 }
 
 
