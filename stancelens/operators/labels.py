@@ -27,8 +27,13 @@ def attach_sentiment(tweets: DataFrame, labels: DataFrame, id_col: str = "id_str
 
     Labels grow with the posts, so the join is a shuffle join on the 64-bit
     id (Spark's adaptive execution may still switch to a broadcast at run
-    time when one side turns out small).
+    time when one side turns out small). Its key is the id, or for a text
+    that is not a valid id a hash of the text that matches nothing (the
+    join also requires a valid id), so such rows spread over partitions
+    instead of all landing on the one partition of a NULL key.
     """
     t = tweets.withColumn("_tid", tweet_id(F.col(id_col)))
+    t = t.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col(id_col))))
     lab = label_per_id(labels).withColumnRenamed("tweetid", "_lid")
-    return t.join(lab, t["_tid"] == lab["_lid"], "left").drop("_tid", "_lid")
+    cond = (t["_k"] == lab["_lid"]) & t["_tid"].isNotNull()
+    return t.join(lab, cond, "left").drop("_tid", "_k", "_lid")

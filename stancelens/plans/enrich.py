@@ -85,7 +85,10 @@ def label_coverage(tweets: DataFrame, labels: DataFrame) -> DataFrame:
         (F.min("sentiment") != F.max("sentiment")).alias("conflict")
     )
     hyd = tweets.select("id_str").distinct().withColumn("_tid", tweet_id(F.col("id_str")))
-    j = hyd.join(lab, hyd["_tid"] == lab["tweetid"], "full")
+    # Invalid ids are keyed by a hash of their text (and can match nothing),
+    # so they do not gather on the partition of a NULL key.
+    hyd = hyd.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col("id_str"))))
+    j = hyd.join(lab, (hyd["_k"] == lab["tweetid"]) & hyd["_tid"].isNotNull(), "full")
     has_tweet = F.col("id_str").isNotNull()
     return j.agg(
         F.count_distinct("tweetid").alias("labelled_ids"),
@@ -108,7 +111,8 @@ def flag_listed_tweets(tweets: DataFrame, id_list: DataFrame, list_col: str = "t
     """
     ids = id_list.select(F.col(list_col).cast("long").alias("_lid")).where(F.col("_lid").isNotNull()).distinct()
     hyd = tweets.select("id_str").distinct().withColumn("_tid", tweet_id(F.col("id_str")))
-    return hyd.join(ids, hyd["_tid"] == ids["_lid"], "left").select(
+    hyd = hyd.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col("id_str"))))
+    return hyd.join(ids, (hyd["_k"] == ids["_lid"]) & hyd["_tid"].isNotNull(), "left").select(
         "id_str", F.col("_lid").isNotNull().alias("flagged")
     )
 
