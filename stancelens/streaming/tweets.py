@@ -92,7 +92,9 @@ def store_label_lookup(labels: DataFrame, path: str) -> DataFrame:
 def enrich_stream(posts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``sentiment`` (stream-static left join on the exact id) and ``date``."""
     p = posts.withColumn("_tid", tweet_id(F.col("id_str")))
-    j = p.join(lookup, p["_tid"] == lookup["tweetid"], "left")
+    # Invalid ids are keyed by a hash of their text and can match nothing.
+    p = p.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col("id_str"))))
+    j = p.join(lookup, (p["_k"] == lookup["tweetid"]) & p["_tid"].isNotNull(), "left")
     return j.select(
         *[p[c] for c in TWEET_COLUMNS],
         lookup["sentiment"].cast("int").alias("sentiment"),
