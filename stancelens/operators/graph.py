@@ -113,36 +113,38 @@ def pagerank(
     return ranks.select("node", "score")
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100) -> DataFrame:
     """``node, component``: the smallest node of each connected component.
 
-    Min-label propagation: every node starts with its own label and takes the
-    smallest label among itself and its neighbours until no label changes.
+    Alternates two steps that replace edges by shorter ways to smaller nodes
+    until every component is a star around its smallest node. In the first,
+    each node links its larger neighbours to the smallest one it knows; in the
+    second, it does so with itself and its smaller neighbours. The number of
+    edges never grows, and the number of steps follows the logarithm of the
+    longest path. Raises ``RuntimeError`` if ``max_iter`` steps don't suffice.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = (
-        edges.select(F.col(a).alias("x"), F.col(b).alias("y"))
-        .union(edges.select(F.col(b).alias("x"), F.col(a).alias("y")))
-        .distinct()
-    )
-    und = _materialize(und, cut_lineage=True)
-    labels = und.select(F.col("x").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = _materialize(labels, cut_lineage=True)
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.select(F.col(a).alias("x"), F.col(b).alias("y"))
+    nodes = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).where(F.col("node").isNotNull()).distinct()
+    # Every edge points from its larger node x to its smaller node y.
+    links = _checked(pairs.where(F.col("x") != F.col("y")).select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")))
+    before = None
     for _ in range(max_iter):
-        proposals = und.join(labels.select(F.col("node").alias("y"), F.col("component").alias("_l")), "y").groupBy(
-            F.col("x").alias("node")
-        ).agg(F.min("_l").alias("_m"))
-        smallest = F.least(F.col("component"), F.coalesce(F.col("_m"), F.col("component")))
-        # Each step is checkpointed (computed once, then read back) together
-        # with a flag of whether its label moved, so counting the moves reads
-        # the stored step instead of joining the old and new labels again.
-        new = labels.join(proposals, "node", "left").select(
-            "node", smallest.alias("component"), (smallest < F.col("component")).alias("_moved")
-        )
-        new = _materialize(new, cut_lineage=True)
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.select("node", "component")
-        if moved == 0:
-            break
-    return labels
+        both = links.union(links.select("y", "x"))
+        least = both.groupBy("x").agg(F.min("y").alias("_m")).select("x", F.least("x", "_m").alias("_m"))
+        far = both.join(least, "x").where(F.col("y") > F.col("x")).select(F.col("y").alias("x"), F.col("_m").alias("y"))
+        far = _checked(far)
+        least = far.groupBy("x").agg(F.min("y").alias("_m"))
+        near = far.join(least, "x").where(F.col("y") != F.col("_m")).select(F.col("y").alias("x"), F.col("_m").alias("y"))
+        links = _checked(near.union(least))
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first())
+        if now == before:
+            labels = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
+            return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        before = now
+    raise RuntimeError(f"components not complete after {max_iter} steps")
+
+
+def _checked(links: DataFrame) -> DataFrame:
+    """The distinct links, stored, so the next step neither repeats this one nor carries its plan."""
+    return links.distinct().checkpoint()
