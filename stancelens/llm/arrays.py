@@ -19,6 +19,12 @@ SLICE_BYTES = 1 << 20
 WORD_BYTES = np.ones(256, dtype=bool)
 WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 
+# Lower-cases ASCII letters; then letters, digits and everything beyond ASCII make up plain words.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
+PLAIN_BYTES = np.zeros(256, dtype=bool)
+PLAIN_BYTES[0x30:0x3A] = PLAIN_BYTES[0x61:0x7B] = PLAIN_BYTES[0x80:] = True
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 - 0x15 + 0x1D)  # odd, and 5 modulo 8
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS: dict[str, np.ndarray] = {}

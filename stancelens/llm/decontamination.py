@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from stancelens.llm.arrays import byte_codes, column_bytes, ranges, span_hashes, text_slices, word_spans
+from stancelens.llm.arrays import LOWER, PLAIN_BYTES, byte_codes, column_bytes, ranges, span_hashes, text_slices, word_spans
 from stancelens.sources.tables import read_table
 
 PASSAGE_WORDS = 10
@@ -27,11 +27,6 @@ MAX_CHANGED = 2
 # Benchmark text that is looked up in one pass over the documents.
 BLOCK_BYTES = 8_000_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
-_IN_WORD = np.zeros(256, dtype=bool)
-_IN_WORD[0x30:0x3A] = _IN_WORD[0x61:0x7B] = _IN_WORD[0x80:] = True
-
 _MATCHES = ArrayType(StructType().add("item", "string").add("start", "long").add("end", "long").add("exact", "boolean"))
 
 
@@ -47,8 +42,8 @@ class Passages(NamedTuple):
 
 
 def _hashed_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = _LOWER[data]
-    start, end, first = word_spans(data, ends, _IN_WORD)
+    data = LOWER[data]
+    start, end, first = word_spans(data, ends, PLAIN_BYTES)
     return span_hashes(byte_codes(data), start, end), first
 
 
