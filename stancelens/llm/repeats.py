@@ -26,7 +26,7 @@ from stancelens.llm.arrays import span_hashes, text_slices, window_minima
 from stancelens.session import fresh_dir
 
 # Text of the groups that one index holds at once.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 
 
 class Pieces(NamedTuple):

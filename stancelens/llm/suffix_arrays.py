@@ -61,7 +61,8 @@ def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
     while length < depth:
         order, rank = _ranked((rank << bits) | _ahead(rank, length), bits)
         length *= 2
-        ranks[length] = rank
+        if length in (SEED // 2, SEED):
+            ranks[length] = rank
     return order, ranks[SEED // 2], ranks[SEED]
 
 
@@ -79,6 +80,7 @@ def passage_classes(data: np.ndarray, depth: int) -> np.ndarray:
     # Start with the strings of SEED bytes whose range ends at a common prefix of just one byte less.
     shifted = np.append(half, np.full(SEED, -1))[SEED // 2 - 1 :]
     just = np.append(parted[1:n] & (half[before] == half[after]) & (shifted[before] == shifted[after]), False)
+    del half, seed, shifted, before, after
     edges = np.flatnonzero(parted)
     low, high = edges[:-1][just[edges[1:] - 1]], edges[1:][just[edges[1:] - 1]]
     for _ in range(SEED, depth):
