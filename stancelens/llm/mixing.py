@@ -25,7 +25,7 @@ MIX_SHARE = 1.5
 # Times that a document may be taken at most.
 MAX_COPIES = 2.0
 # Documents of one source that one task puts in order.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 10_000
 # Newton starts at 0 and falls by less than 1 a step until it converges, so this reaches rates of exp(-50).
 NEWTON_STEPS = 64
 
@@ -96,7 +96,7 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     groups = max(1, docs.count() // GROUP_ROWS)
     place = F.xxhash64(F.col("doc_id"), F.lit(seed))
     rows = docs.select(
-        F.struct("*").alias("_doc"),
+        *[F.col(f"`{c}`").alias(f"_in_{i}") for i, c in enumerate(docs.columns)],
         F.col("source").alias("_source"),
         word_count(F.col("text")).alias("_size"),
         place.alias("_place"),
@@ -111,7 +111,7 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     plan = starts.alias("a").join(rates.alias("b"), F.expr("a.source <=> b.source")).select(
         "a.source", "part", "start", "source_size", "target", "rate"
     )
-    inside = Window.partitionBy("_source", "_group").orderBy("_place", "_doc.doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_source", "_group").orderBy("_place", "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_before", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     joined = placed.join(plan, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_group") == F.col("part")))
     wanted = F.round(F.col("rate") * F.col("source_size")).cast("long")
@@ -119,7 +119,7 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     more = wanted - whole * F.col("source_size") - F.col("start") - F.col("_before")
     taken = whole * F.col("_size") + F.greatest(F.lit(0), F.least(F.col("_size"), more))
     results = ["size", "source_size", "target", "rate", "taken"]
-    kept = [F.col(f"_doc.`{c}`") for c in docs.columns if c not in results]
+    kept = [F.col(f"_in_{i}").alias(c) for i, c in enumerate(docs.columns) if c not in results]
     return joined.select(*kept, F.col("_size").alias("size"), "source_size", "target", "rate", taken.cast("long").alias("taken"))
 
 

@@ -18,7 +18,7 @@ from stancelens.sources.tables import read_table
 N_SHARDS = 8
 ROUNDS = 6
 # Rows that one task numbers.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 10_000
 # At most 2 * sqrt(n) + 1 of the permuted numbers lie beyond row n, so a longer walk has a chance under 1e-50.
 WALK = 64
 
@@ -70,14 +70,14 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) ->
     """
     n = docs.count()
     rows = docs.select(
-        F.struct("*").alias("_doc"),
+        *[F.col(f"`{c}`").alias(f"_in_{i}") for i, c in enumerate(docs.columns)],
         F.col("doc_id").alias("_id"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
     )
     numbered = number_rows(rows, ["_id", "text_crc32", "size"], n).withColumn("_at", permute(F.col("_number"), n, seed))
     results = ["size", "text_crc32", "shard", "slot"]
-    kept = [F.col(f"_doc.`{c}`") for c in docs.columns if c not in results]
+    kept = [F.col(f"_in_{i}").alias(c) for i, c in enumerate(docs.columns) if c not in results]
     return numbered.select(
         *kept,
         "size",
