@@ -137,13 +137,13 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _links(keys: np.ndarray, sets: list[np.ndarray], own: np.ndarray, tree: int, threshold: float) -> np.ndarray:
+def _links(keys: np.ndarray, sets: list[np.ndarray], own: np.ndarray, across: bool, tree: int, threshold: float) -> np.ndarray:
     """Which two sets are alike and meet in this tree first; of two different blocks, only pairs across them count."""
     size = np.array([len(s) for s in sets])
     both = common_shingles(sets)
     alike = both * (1 + threshold) >= threshold * (size[:, None] + size[None, :]) - 1e-6
     np.fill_diagonal(alike, False)
-    if own.min() != own.max():
+    if across:
         alike &= own[:, None] != own[None, :]
     for earlier in range(tree):
         alike &= keys[:, None, earlier] != keys[None, :, earlier]
@@ -159,12 +159,12 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
             yield from zip(*columns, shingles(data, ends))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tree, *_), rows in groupby(rows_of(batches), key=lambda r: r[:4]):
+        for (tree, _, low, high), rows in groupby(rows_of(batches), key=lambda r: r[:4]):
             members = list({r[4]: r[4:] for r in rows}.values())
             if len(members) < 2:
                 continue
             ids, own, copies, keys, sets = zip(*members)
-            alike = _links(np.array(keys), list(sets), np.array(own), tree, threshold)
+            alike = _links(np.array(keys), list(sets), np.array(own), low != high, tree, threshold)
             linked = alike.any(axis=1)
             if not linked.any():
                 continue

@@ -29,9 +29,11 @@ INSULTS = (
 # Votes of people: how often they are taken to be right. It is set, not estimated, since they see what no rule covers.
 PEOPLE_ACCURACY = 0.999
 
-# Share of the documents to reject, and of those to accept, that a labeller is expected to flag. It counts as much as
-# all documents do: labellers that rarely flag the same text would otherwise fit any split of the corpus.
+# Share of the documents to reject, and of those to accept, that a labeller is expected to flag, and how many times as much
+# as all documents that counts. Labellers that rarely flag the same text say little about their false alarms, so these
+# stay near what is expected, while their hits are estimated.
 EXPECTED = np.array([[0.2], [0.002]])
+TRUST = np.array([[0.1], [30.0]])
 
 N_BUCKETS = 1 << 18
 PREFIXES = (4, 5)
@@ -114,9 +116,10 @@ def estimate_labellers(flags: np.ndarray, people: np.ndarray, n: np.ndarray, ste
     """
     said = np.where(people < 0, 1.0, np.where(people == 1, PEOPLE_ACCURACY / (1 - PEOPLE_ACCURACY), (1 - PEOPLE_ACCURACY) / PEOPLE_ACCURACY))
     reject = np.where(people >= 0, people == 1, flags.any(axis=1)) * 0.9 + 0.05
+    known = TRUST * max(n.sum(), 1)
     for _ in range(steps):
         weight = np.stack([reject * n, (1 - reject) * n])
-        accuracy = (weight @ flags + EXPECTED * n.sum()) / (weight.sum(axis=1, keepdims=True) + n.sum())
+        accuracy = (weight @ flags + EXPECTED * known) / (weight.sum(axis=1, keepdims=True) + known)
         log = np.log(accuracy[:, None, :]) * flags + np.log1p(-accuracy[:, None, :]) * (1 - flags)
         odds = np.exp(log[0].sum(axis=1) - log[1].sum(axis=1)) * said * (weight[0].sum() + 1) / (weight[1].sum() + 1)
         reject = odds / (1 + odds)
