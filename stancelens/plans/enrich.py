@@ -99,7 +99,7 @@ def label_coverage(tweets: DataFrame, labels: DataFrame) -> DataFrame:
         F.count_distinct(
             F.when(has_tweet & F.coalesce(F.col("conflict"), F.lit(False)), F.col("tweetid"))
         ).alias("conflicting_ids"),
-    ).withColumn("match_rate", (F.col("matched_ids") / F.col("labelled_ids")).cast("double"))
+    ).withColumn("match_rate", F.try_divide("matched_ids", "labelled_ids").cast("double"))
 
 
 def flag_listed_tweets(tweets: DataFrame, id_list: DataFrame, list_col: str = "tweetid") -> DataFrame:

@@ -150,11 +150,12 @@ def hashtag_first_seen(posts: DataFrame) -> DataFrame:
     """Per hashtag: first dated day, the smallest id on that day, total uses.
 
     One aggregation: the smallest (date, id) pair gives both the first day
-    and the first id; when no use has a date, the smallest id overall.
+    and the first id; when no use has a date, the smallest id overall. Invalid
+    ids come last within their day.
     """
     uses = dated_hashtag_uses(posts).withColumn("_tid", tweet_id(F.col("id_str")))
     agg = uses.groupBy("hashtag").agg(
-        F.min(F.when(F.col("date").isNotNull(), F.struct("date", "_tid"))).alias("_first"),
+        F.min(F.when(F.col("date").isNotNull(), F.struct("date", F.col("_tid").isNull().alias("_no_id"), "_tid"))).alias("_first"),
         F.min("_tid").alias("_any_id"),
         F.count(F.lit(1)).alias("n"),
     )
