@@ -5,7 +5,8 @@ micro-batch (the checkpoint records which files were taken), and oldest
 first. Each micro-batch runs the same unpack, parse and validate plan as the
 batch ingestion and writes its accepted rows and quarantine into a folder
 named after the batch id, so a batch re-run after a failure replaces its own
-output instead of adding to it.
+output instead of adding to it. Archives that cannot be opened go to a
+quarantine table of their own, with the error.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from stancelens.plans.ingest import ACCEPTED, ingest_labels, ingest_tweets
 from stancelens.session import join_path
+from stancelens.sources.archives import unpack_archives
 from stancelens.sources.schemas import TWEET_DOCUMENT
 
 # Columns of Spark's binary file source.
@@ -64,6 +66,8 @@ def ingest_archive_stream(spark: SparkSession, landing: str, out: str) -> None:
         batch.persist()
         ingest_labels(batch, join_path(out, "labels", f"batch={batch_id}"), mode="overwrite")
         ingest_tweets(batch, join_path(out, "tweets", f"batch={batch_id}"), mode="overwrite")
+        broken = unpack_archives(batch).where(F.col("error").isNotNull()).select("archive", "error")
+        broken.write.mode("overwrite").parquet(join_path(out, "unreadable", f"batch={batch_id}"))
         batch.unpersist()
 
     q = (
@@ -76,6 +80,11 @@ def ingest_archive_stream(spark: SparkSession, landing: str, out: str) -> None:
     q.awaitTermination()
 
 
+def unreadable_archives(spark: SparkSession, out: str) -> DataFrame:
+    """``archive, error`` of every archive so far that could not be opened."""
+    return spark.read.parquet(join_path(out, "unreadable")).select("archive", "error")
+
+
 def ingested_labels(spark: SparkSession, out: str) -> DataFrame:
     """The labels table built so far by the stream."""
     return (

@@ -8,13 +8,18 @@ checkpoints its progress so a restart neither repeats nor loses rows.
   one flag per id; within a micro-batch it emits the earliest copy of a new
   id and nothing for ids it has seen. Rows travel through Python as
   (id, fetch time, JSON text) only, so the state stays tiny.
-* Count jobs (class, daily, hashtag) need no particular copy, since the
-  copies of a post are one document: Spark's built-in streaming
+* The class count needs no particular copy: Spark's built-in streaming
   de-duplication on the id feeds a streaming aggregation in update mode.
   Each micro-batch appends its changed counts, tagged with the batch id, to
   a change table; counts only grow, so the current value of a key is its
-  largest count. Re-running a batch after a failure rewrites the same batch
-  folder, which keeps the change table exact.
+  largest count.
+* The daily and hashtag counts depend on which copy of a post holds: the
+  latest for its day, the first for its hashtags. A streaming aggregation
+  keeps that copy's few columns per id, and each micro-batch appends the
+  posts it changed. The report counts the copy that holds now, so a post
+  whose day changes moves from one day to the other.
+* Re-running a batch after a failure rewrites the same batch folder, which
+  keeps the change tables exact.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from stancelens.functions.dates import parse_tweet_date
 from stancelens.functions.ids import tweet_id
-from stancelens.operators.labels import label_per_id
+from stancelens.operators.labels import attach_sentiment, label_per_id
 from stancelens.operators.topk import top_k_per_group
 from stancelens.session import join_path
 from stancelens.sources.schemas import TWEET_COLUMNS, TWEETS
@@ -136,8 +141,8 @@ def _append_changes(path: str):
     return write
 
 
-def run_counts(counts: DataFrame, changes: str, checkpoint: str) -> None:
-    """Run a streaming count in update mode, appending each batch's changed rows."""
+def run_aggregation(counts: DataFrame, changes: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode, appending each batch's changed rows."""
     q = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_append_changes(changes))
@@ -163,31 +168,39 @@ def class_counts_stream(spark: SparkSession, landing: str, labels: DataFrame, ou
     """Running distinct-post counts per class; returns the current counts."""
     posts = _distinct_posts(spark, landing, labels, out)
     counts = posts.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-    run_counts(counts, join_path(out, "changes"), join_path(out, "_checkpoint"))
+    run_aggregation(counts, join_path(out, "changes"), join_path(out, "_checkpoint"))
     return current_counts(spark, join_path(out, "changes"), ["sentiment"]).select(
         F.col("sentiment").cast("int"), "n"
     )
 
 
+def _copy_that_holds(posts: DataFrame, column: str, latest: bool) -> DataFrame:
+    """``id_str, fetched_at`` and ``column`` of each post's latest (or first) copy."""
+    pick = F.max if latest else F.min
+    copies = posts.groupBy("id_str").agg(pick(F.struct("fetched_at", column)).alias("_copy"))
+    return copies.select("id_str", "_copy.fetched_at", f"_copy.{column}")
+
+
+def _current_posts(posts: DataFrame, column: str, latest: bool, labels: DataFrame, out: str) -> DataFrame:
+    """Run the stream ``posts`` to its end; ``column`` and ``sentiment`` of every post seen so far."""
+    changes = join_path(out, "changes")
+    run_aggregation(_copy_that_holds(posts, column, latest), changes, join_path(out, "_checkpoint"))
+    return attach_sentiment(_copy_that_holds(posts.sparkSession.read.parquet(changes), column, latest), labels)
+
+
 def daily_class_counts_stream(spark: SparkSession, landing: str, labels: DataFrame, out: str) -> DataFrame:
-    """Daily counts per class kept current, late posts updating their own day."""
-    posts = _distinct_posts(spark, landing, labels, out).where(F.col("date").isNotNull())
-    counts = posts.groupBy(F.col("date").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("n"))
-    run_counts(counts, join_path(out, "changes"), join_path(out, "_checkpoint"))
-    return current_counts(spark, join_path(out, "changes"), ["day", "sentiment"]).select(
-        "day", F.col("sentiment").cast("int"), "n"
-    )
+    """Daily counts per class kept current, each post on the day its latest copy names."""
+    posts = tweet_stream(spark, landing).withColumn("day", parse_tweet_date(F.col("created_at")))
+    current = _current_posts(posts, "day", True, labels, out).where(F.col("day").isNotNull())
+    return current.groupBy("day", F.col("sentiment").cast("int").alias("sentiment")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_hashtags_stream(spark: SparkSession, landing: str, labels: DataFrame, out: str, k: int = 10) -> DataFrame:
-    """Each class's top ``k`` hashtags kept current as posts arrive."""
-    posts = _distinct_posts(spark, landing, labels, out)
-    uses = posts.select("sentiment", F.explode(F.col("entities.hashtags.text")).alias("hashtag")).where(
-        F.col("hashtag").isNotNull()
-    )
-    counts = uses.groupBy("sentiment", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    run_counts(counts, join_path(out, "changes"), join_path(out, "_checkpoint"))
-    current = current_counts(spark, join_path(out, "changes"), ["sentiment", "hashtag"])
+    """Each class's top ``k`` hashtags kept current, from the first copy of every post."""
+    posts = tweet_stream(spark, landing).withColumn("hashtags", F.col("entities.hashtags.text"))
+    posts = _current_posts(posts, "hashtags", False, labels, out)
+    uses = posts.select("sentiment", F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    current = uses.groupBy("sentiment", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(current, ["sentiment"], [F.desc("n"), F.asc("hashtag")], k).select(
         F.col("sentiment").cast("int"), "hashtag", "n", F.col("rank").cast("int")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stancelens.plans.hashtags import top_hashtags_by_class
 from stancelens.plans.enrich import enrich_tweets
-from stancelens.sources.schemas import TWEET_COLUMNS
+from stancelens.sources.schemas import TWEET_COLUMNS, TWEETS
 from stancelens.sources.tables import read_labels, read_tweets
 from stancelens.streaming import archives as SA
 from stancelens.streaming import tweets as ST
@@ -78,6 +78,28 @@ def test_count_streams_restart(spark, sf001, scratch):
     assert {(r.sentiment, r.rank): (r.hashtag, r.n) for r in tags.collect()} == want_tags
 
 
+def test_later_copy_moves_a_post_to_its_day_and_first_copy_gives_its_hashtags(spark, scratch):
+    # Made-up posts: the second fetch fills in a day for "1" and moves "2" to another day.
+    day = "Sat Mar {} 10:00:00 +0000 2016"
+
+    def posts(*rows):
+        made = [(i, d and day.format(d), None, None, None, ([(tag,)],), dt.datetime(2020, 1, t)) for i, d, tag, t in rows]
+        return spark.createDataFrame(made, TWEETS)
+
+    landing = os.path.join(scratch, "landing")
+    labels = spark.createDataFrame([(1, "a", 1), (1, "b", 2)], "sentiment int, message string, tweetid long")
+
+    def run():
+        days = ST.daily_class_counts_stream(spark, landing, labels, os.path.join(scratch, "days"))
+        tags = ST.top_hashtags_stream(spark, landing, labels, os.path.join(scratch, "tags"))
+        return {(str(r.day), r.sentiment, r.n) for r in days.collect()}, {(r.hashtag, r.n) for r in tags.collect()}
+
+    land(posts(("1", None, "ice", 1), ("2", 26, "sea", 1)), os.path.join(landing, "step=1"))
+    assert run() == ({("2016-03-26", 1, 1)}, {("ice", 1), ("sea", 1)})
+    land(posts(("1", 26, "new", 2), ("2", 27, "sea", 2)), os.path.join(landing, "step=2"))
+    assert run() == ({("2016-03-26", 1, 1), ("2016-03-27", 1, 1)}, {("ice", 1), ("sea", 1)})
+
+
 def test_enrich_stream_keeps_first_arrival_with_label(spark, sf001, scratch):
     landing, first, second = two_step_landing(spark, sf001, scratch)
     labels = read_labels(spark, sf001)
