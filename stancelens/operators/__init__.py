@@ -1 +1 @@
-"""Reusable DataFrame operators: versioning, label joins, top-k, graphs, sketches."""
+"""Reusable DataFrame operators: versioning, label joins, top-k, graphs."""

@@ -50,17 +50,21 @@ def pagerank(
     score(v) = (1 - d)/N + d * (sum over u->v of score(u) * w(u,v)/W(u) + D/N),
     D the total score of nodes without out-edges. Scores sum to 1. Every
     ``check_every`` iterations the L1 change of one step is measured; the
-    loop stops when it falls below ``tol``.
+    loop stops when it falls below ``tol``. Raises ``RuntimeError`` if
+    ``max_iter`` steps don't suffice.
 
-    The normalised edges are hash-partitioned on the source once, so each
-    step shuffles only the current scores, never the edge table.
+    The normalised edges are stored, then cached in partitions by source, so
+    each step shuffles only the current scores, never the edge table.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_W"))
     norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-    norm = _materialize(norm.repartition("src"), cut_lineage=True)
+    # A checkpoint forgets its partitioning and a cache keeps it. With a fixed
+    # number of partitions, adaptive execution leaves them as they are.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = norm.checkpoint().repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
     nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_out", F.lit(False)).alias("_out"))
@@ -109,8 +113,9 @@ def pagerank(
         ranks.unpersist()
         ranks = step
         if done:
-            break
-    return ranks.select("node", "score")
+            norm.unpersist()
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change after {max_iter} steps")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100) -> DataFrame:

@@ -34,13 +34,7 @@ POST_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "daily_class_series_wide": lambda e: timeseries.pivot_series(timeseries.daily_class_series(e), "day"),
 }
 
-# Reports over the stored cleaned tokens.
-WORD_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "top_words_by_class": lambda c: words.top_words_by_class(words.word_counts_by_class(c)),
-    "word_chart_table": lambda c: words.word_chart_table(words.top_words_by_class(words.word_counts_by_class(c))),
-}
-
-OUTPUTS = ["enrich_tweets", *POST_REPORTS, "clean_label_messages", *WORD_REPORTS]
+OUTPUTS = ["enrich_tweets", *POST_REPORTS, "clean_label_messages", "top_words_by_class", "word_chart_table"]
 
 
 def _store(df: DataFrame, path: str) -> None:
@@ -61,8 +55,9 @@ def run_full_analysis(spark: SparkSession, data_dir: str, out: str) -> DataFrame
         stop = stop_words_from_tables(spark, data_dir)
         write_clean_json(clean_label_messages(read_labels(spark, data_dir), stop), clean_path, mode="overwrite")
     clean = read_clean_tokens(spark, clean_path)
-    for name, report in WORD_REPORTS.items():
-        _store(report(clean), join_path(out, name))
+    top_path = join_path(out, "top_words_by_class")
+    _store(words.top_words_by_class(words.word_counts_by_class(clean)), top_path)
+    _store(words.word_chart_table(spark.read.parquet(top_path)), join_path(out, "word_chart_table"))
     return stored_row_counts(spark, out)
 
 

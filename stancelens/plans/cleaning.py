@@ -49,46 +49,19 @@ def message_tokens(labels: DataFrame) -> DataFrame:
 
 
 class StopWords:
-    """A stop list, inlined into plans when it is small enough.
+    """A stop list, inlined into plans as a literal hash set.
 
-    A list of at most ``MAX_INLINE_STOP_WORDS`` words becomes a literal hash
-    set inside the filter expression. A longer list is kept as a table and
-    removed with a join on the distinct messages instead.
+    Raises ``ValueError`` for a list of more than ``limit`` words, which no
+    language has and which would not fit into a plan.
     """
 
     def __init__(self, table: DataFrame, limit: int = MAX_INLINE_STOP_WORDS):
-        self.table = table
-        try:
-            self.words: list[str] | None = stop_word_list(table, limit)
-        except ValueError:
-            self.words = None
-
-    @property
-    def inline(self) -> bool:
-        return self.words is not None
+        self.words: list[str] = stop_word_list(table, limit)
 
 
 def remove_stop_words_from(df: DataFrame, tokens: str, stop: StopWords, out: str) -> DataFrame:
     """Add column ``out`` = ``tokens`` without stop words (order and repeats kept)."""
-    if stop.inline:
-        return df.withColumn(out, remove_stop_words(F.col(tokens), stop.words))
-    # Join path for a stop list too large to inline: explode the distinct
-    # token arrays with positions, drop stop words with a left anti join,
-    # and rebuild each array in position order.
-    arrays = df.select(F.col(tokens).alias("_arr")).where(F.col("_arr").isNotNull()).distinct()
-    exploded = arrays.select("_arr", F.posexplode("_arr").alias("_pos", "_tok"))
-    words = stop.table.select(F.lower(F.col("word")).alias("_w")).distinct()
-    kept = exploded.join(words, F.lower(exploded["_tok"]) == words["_w"], "left_anti")
-    rebuilt = kept.groupBy("_arr").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
-    )
-    joined = df.join(rebuilt, df[tokens] == rebuilt["_arr"], "left")
-    return joined.withColumn(
-        out,
-        F.when(F.col(tokens).isNull(), F.lit(None).cast("array<string>")).otherwise(
-            F.coalesce(F.col("_kept"), F.array().cast("array<string>"))
-        ),
-    ).drop("_arr", "_kept")
+    return df.withColumn(out, remove_stop_words(F.col(tokens), stop.words))
 
 
 def message_tokens_no_stop_words(labels: DataFrame, stop: StopWords) -> DataFrame:

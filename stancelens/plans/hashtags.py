@@ -9,7 +9,6 @@ from stancelens.functions.dates import month_start, parse_tweet_date
 from stancelens.functions.ids import tweet_id
 from stancelens.functions.labels import CLASSES, opinion_label
 from stancelens.operators.dedup import one_version_per_key
-from stancelens.operators.sketches import approx_item_counts
 from stancelens.operators.topk import top_k_per_group
 from stancelens.plans.enrich import (
     ENRICHED_TWEETS_SQL,
@@ -340,10 +339,15 @@ WHERE a.tag IS NOT NULL AND b.tag IS NOT NULL GROUP BY ALL
 """
 
 
-def approx_top_hashtags(enriched: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
-    """Each class's ``k`` most used hashtags from bounded-memory summaries, in one pass."""
-    uses = class_hashtags(enriched).withColumn("sentiment", F.col("sentiment").cast("int"))
-    counts = approx_item_counts(uses, "sentiment", "hashtag", eps)
+def approx_top_hashtags(enriched: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Each class's ``k`` most used hashtags, estimated in one pass and bounded memory.
+
+    Spark's frequent-items sketch keeps at most ``tracked`` hashtags per class
+    and task. A count is off by at most about 3.5 / ``tracked`` of the class's uses.
+    """
+    uses = class_hashtags(enriched).where(F.col("hashtag").isNotNull())
+    tops = uses.groupBy("sentiment").agg(F.expr(f"approx_top_k(hashtag, {int(k)}, {int(tracked)})").alias("_top"))
+    counts = tops.select("sentiment", F.inline("_top").alias("hashtag", "n"))
     return top_k_per_group(counts, ["sentiment"], [F.desc("n"), F.asc("hashtag")], k).select(
         F.col("sentiment").cast("int"), "hashtag", "n", F.col("rank").cast("int")
     )

@@ -39,16 +39,16 @@ def _hasher(seed: int):
 
 
 def minhash_band_keys(sets: DataFrame, bands: int = 10, rows: int = 5, seed: int = 17) -> DataFrame:
-    """``set_id, band, key`` for every band of every set's MinHash signature."""
+    """``set_id, size, band, key`` for every band of every set's MinHash signature."""
     sig = F.array(*[F.array_min(F.transform(F.col("tokens"), _hasher(seed + i))) for i in range(bands * rows)])
-    keyed = sets.select("set_id", sig.alias("_sig"))
+    keyed = sets.select("set_id", F.size("tokens").alias("size"), sig.alias("_sig"))
     band_keys = F.array(
         *[
             F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.slice(F.col("_sig"), b * rows + 1, rows)).alias("key"))
             for b in range(bands)
         ]
     )
-    return keyed.select("set_id", F.explode(band_keys).alias("_b")).select("set_id", "_b.band", "_b.key")
+    return keyed.select("set_id", "size", F.explode(band_keys).alias("_b")).select("set_id", "size", "_b.band", "_b.key")
 
 
 def jaccard(a, b):
@@ -71,8 +71,10 @@ def near_duplicate_messages(clean: DataFrame, threshold: float = 0.8, bands: int
     sets = per_id.groupBy("set_id").agg(F.first("tokens").alias("tokens"))
     keys = minhash_band_keys(sets, bands, rows)
     a, b = keys.alias("a"), keys.alias("b")
+    # Two sets are at most as similar as the smaller size over the larger.
+    sizes_fit = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= F.lit(threshold)
     cand = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")))
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & sizes_fit)
         .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
         .distinct()
     )

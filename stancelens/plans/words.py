@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancelens.functions.labels import CLASSES, opinion_label
 from stancelens.operators.topk import top_k_per_group
 from stancelens.plans.cleaning import CLEAN_LABEL_MESSAGES_SQL, clean_tokens_from_tables
 from stancelens.plans.hashtags import OPINION_SQL_EXPR
-from stancelens.session import fresh_dir
+from stancelens.session import checkpoint_root, fresh_dir
 
 # A word-count map in Python literal style: {'word': 3, "it's": 2}.
 FREQUENCY_MAPS_TYPE = "array<map<string,bigint>>"
@@ -17,6 +17,10 @@ FREQUENCY_MAPS_TYPE = "array<map<string,bigint>>"
 # A Python \xNN escape: a backslash that is not itself escaped, then x and two hex digits.
 PY_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9A-Fa-f]{2})"
 
+# A Python \UNNNNNNNN escape, in two parts around its eight hex digits.
+PY_LONG_ESCAPE = r"(?<!\\)((?:\\\\)*)\\U"
+HEX_8 = "([0-9A-Fa-f]{8})"
+
 
 def word_counts_by_class(clean: DataFrame) -> DataFrame:
     """Occurrences of every cleaned word per class, repeats within a message included.
@@ -78,6 +82,22 @@ def write_top_words_json(rankings: DataFrame, path: str, mode: str = "errorifexi
     rankings.orderBy("sentiment").select("ranking").coalesce(1).write.mode(mode).text(path)
 
 
+def _long_escapes_as_text(text: Column) -> Column:
+    """Put the character itself for each ``\\UNNNNNNNN`` escape (JSON has no such escape)."""
+    codes = F.array_distinct(F.regexp_extract_all(text, F.lit(PY_LONG_ESCAPE + HEX_8), 2))
+
+    def put(done: Column, code: Column) -> Column:
+        char = F.decode(F.unhex(code), "UTF-32")
+        return F.regexp_replace(done, F.concat(F.lit(PY_LONG_ESCAPE), code), F.concat(F.lit("$1"), char))
+
+    return F.aggregate(codes, text, put)
+
+
+def read_frequency_maps(spark: SparkSession, path: str, classes=CLASSES) -> DataFrame:
+    """``parse_frequency_maps`` over the text files at ``path``."""
+    return parse_frequency_maps(spark.read.text(path), classes)
+
+
 def parse_frequency_maps(lines: DataFrame, classes=CLASSES, col: str = "value") -> DataFrame:
     """Rows ``sentiment, word, n`` from text lines holding lists of word-count maps.
 
@@ -88,7 +108,7 @@ def parse_frequency_maps(lines: DataFrame, classes=CLASSES, col: str = "value")
     code = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("_pos") + 1)
     # Python writes a non-printable Latin-1 character such as a no-break
     # space as \xNN; the JSON reader knows the same character as \u00NN.
-    text = F.regexp_replace(F.col(col), PY_HEX_ESCAPE, "$1\\\\u00$2")
+    text = F.regexp_replace(_long_escapes_as_text(F.col(col)), PY_HEX_ESCAPE, "$1\\\\u00$2")
     maps = lines.select(
         F.posexplode(
             F.from_json(text, FREQUENCY_MAPS_TYPE, {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
@@ -167,8 +187,10 @@ def word_chart_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_json_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Rankings as JSON text; also written as one text line per class."""
+    checkpoint_root(spark)
     rankings = top_words_json(top_words_by_class_job(spark, data_dir))
     path = path or fresh_dir(spark, "top-words-json")
+    rankings = rankings.checkpoint()  # computed once, then written and returned
     write_top_words_json(rankings, path)
     return rankings
 

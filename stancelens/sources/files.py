@@ -17,7 +17,8 @@ from stancelens.sources.schemas import TWEET_DOCUMENT
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """Validated label records of headed CSV files: raw fields, typed fields and ``reason``.
 
-    Columns are bound by header name. Quoted fields may hold commas, doubled
+    Columns are bound by header name; files whose headers differ from one
+    another raise an error, so read them apart and union the results. Quoted fields may hold commas, doubled
     quotes and line breaks (multi-line records), and the text ``NA`` stays
     text. Accepted rows are those with ``reason`` NULL.
     """
@@ -28,6 +29,7 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)

@@ -36,12 +36,11 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) ->
     """The stop list as Python strings, for inlining into plans.
 
     The list is a small dimension table; its size is checked before it is
-    brought to the driver, and a larger list raises so callers can take the
-    join-based path instead.
+    brought to the driver, and a larger list raises ``ValueError``.
     """
     rows = stop_words.where(F.col("word").isNotNull()).select("word").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"stop list has more than {limit} words; use the join-based removal")
+        raise ValueError(f"stop list has more than {limit} words")
     return sorted(r[0] for r in rows)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from stancelens.operators.graph import connected_components, pagerank
 from stancelens.plans.graphs import hashtag_communities, retweet_edges, retweet_influence_rank
@@ -101,3 +102,9 @@ def test_global_row_number_is_a_total_order(spark):
     got = {r.key: r.rank for r in global_row_number(df, [F.desc("score"), F.asc("key")]).collect()}
     want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_pagerank_raises_when_steps_run_out(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "b", 1)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iter=5)

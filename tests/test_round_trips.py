@@ -34,7 +34,8 @@ def test_frequency_maps_parse_python_literals(spark):
     # Made-up word counts with quotes, backslashes, no-break spaces and emoji.
     maps = [
         {"ice": 3, "it's": 2, 'a"b': 1, "q'\"x": 4, "back\\slash": 5, "nb\xa0sp": 6, "x\\xa0": 7,
-         "two\xa0\xa0nb": 9, "émoji😀": 8},
+         "two\xa0\xa0nb": 9, "émoji😀": 8,
+         "flag\U000e0067\U000e0062\U000e0067": 10, "x\\U000e0067": 11},
         {},
         {"n": 1},
         {},

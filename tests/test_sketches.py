@@ -1,35 +1,20 @@
-"""Bounded-error heavy hitters hold their stated error bounds against exact counts."""
+"""Estimated top hashtags hold their error bounds against exact counts."""
 
 from __future__ import annotations
 
 from collections import Counter
 
-from stancelens.operators.sketches import approx_item_counts
 from stancelens.plans.enrich import enriched_from_tables
 from stancelens.plans.hashtags import approx_top_hashtags, class_hashtags
 
 
-def test_misra_gries_never_overcounts_and_stays_within_eps(spark):
-    # Made-up skewed stream: one item holds a third of the rows.
-    rows = [("g", "hot")] * 3000 + [("g", f"w{i % 97}") for i in range(6000)] + [("h", "x")] * 5
-    df = spark.createDataFrame(rows, "grp string, item string").repartition(7)
-    eps = 0.01
-    got = {(r.grp, r.item): r.n for r in approx_item_counts(df, "grp", "item", eps).collect()}
-    true = Counter(rows)
-    totals = Counter(g for g, _ in rows)
-    for key, n in true.items():
-        est = got.get(key, 0)
-        assert est <= n
-        assert n - est <= eps * totals[key[0]]
-
-
 def test_approx_top_hashtags_bounds(spark, sf001):
     enriched = enriched_from_tables(spark, sf001)
     uses = [(r.sentiment, r.hashtag) for r in class_hashtags(enriched).collect()]
     true = Counter(uses)
     per_class = Counter(s for s, _ in uses)
     eps = 0.001
-    got = approx_top_hashtags(enriched, eps=eps).collect()
+    got = approx_top_hashtags(enriched).collect()
     by_class = {}
     for r in got:
         by_class.setdefault(r.sentiment, []).append(r)
