@@ -27,6 +27,8 @@ from stancelens.session import fresh_dir
 
 # Text of the groups that one index holds at once.
 INDEX_BYTES = 1 << 19
+# Text of large groups that is cut anew at once; a cut can give a passage of its own for each unit.
+RECUT_BYTES = 1 << 16
 
 
 class Pieces(NamedTuple):
@@ -237,15 +239,19 @@ def _resolve_large(large: DataFrame, passage: Passage, level: int) -> DataFrame:
 
     def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, n, least, texts = [batch.column(c).to_pylist() for c in ("owner", "n", "least", "content")]
-            row, start, minimizer, content = _cut_out(texts, passage, passage.runs[level], None)
-            take = lambda values: pa.array([values[i] for i in row.tolist()], pa.int64())
-            yield _batch(
-                {
-                    "owner": take(owner), "doc_id": take(least), "start": pa.array(start),
-                    "minimizer": pa.array(minimizer), "content": pa.array(content, pa.binary()), "n": take(n),
-                }
-            )
+            ends = np.cumsum([len(text) for text in batch.column("content").to_pylist()])
+            cuts = [0, *(np.flatnonzero(np.diff(ends // RECUT_BYTES)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(first, last - first)
+                owner, n, least, texts = [part.column(c).to_pylist() for c in ("owner", "n", "least", "content")]
+                row, start, minimizer, content = _cut_out(texts, passage, passage.runs[level], None)
+                take = lambda values: pa.array([values[i] for i in row.tolist()], pa.int64())
+                yield _batch(
+                    {
+                        "owner": take(owner), "doc_id": take(least), "start": pa.array(start),
+                        "minimizer": pa.array(minimizer), "content": pa.array(content, pa.binary()), "n": take(n),
+                    }
+                )
 
     named = large.withColumn("owner", F.xxhash64("minimizer", "content_key"))
     parts = _resolve(named.select("owner", "n", "least", "content").mapInArrow(recut, _STRETCH), passage, level)
