@@ -4,10 +4,9 @@ The stream is a folder where post files land in fetch order; every job
 checkpoints its progress so a restart neither repeats nor loses rows.
 
 * First-arrival jobs (dedup, enrich) keep, per post id, the earliest fetch.
-  A custom stateful operator (``applyInPandasWithState`` keyed by id) holds
-  one flag per id; within a micro-batch it emits the earliest copy of a new
-  id and nothing for ids it has seen. Rows travel through Python as
-  (id, fetch time, JSON text) only, so the state stays tiny.
+  A streaming aggregation holds where each id's first copy lies (file and
+  row), never the document. Each micro-batch looks the documents of its new
+  ids up in the few files that it took, and writes them to a folder of its own.
 * The class count needs no particular copy: Spark's built-in streaming
   de-duplication on the id feeds a streaming aggregation in update mode.
   Each micro-batch appends its changed counts, tagged with the batch id, to
@@ -24,32 +23,20 @@ checkpoints its progress so a restart neither repeats nor loses rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from stancelens.functions.dates import parse_tweet_date
 from stancelens.functions.ids import tweet_id
 from stancelens.operators.labels import attach_sentiment, label_per_id
 from stancelens.operators.topk import top_k_per_group
 from stancelens.session import join_path
-from stancelens.sources.schemas import TWEET_COLUMNS, TWEETS
+from stancelens.sources.schemas import ENRICHED, TWEET_COLUMNS, TWEETS
 from stancelens.sources.writers import table_exists
 
-PAYLOAD = StructType(
-    [
-        StructField("id_str", StringType()),
-        StructField("fetched_at", TimestampType()),
-        StructField("payload", StringType()),
-    ]
-)
-SEEN_STATE = StructType([StructField("seen", StringType())])
-
-
 def tweet_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
     """Post files in ``landing`` as a stream, oldest file first."""
     return (
@@ -59,31 +46,49 @@ def tweet_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -
     )
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state):
-    """Emit the earliest copy of an id not seen before; remember the id."""
-    best = None
-    for pdf in batches:
-        if state.exists or pdf.empty:
-            continue
-        i = int(pdf["fetched_at"].values.argmin())
-        if best is None or pdf["fetched_at"].iat[i] < best["fetched_at"].iat[0]:
-            best = pdf.iloc[i : i + 1]
-    if best is not None:
-        state.update(("1",))
-        yield best
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """One row per post id: its first arrival (earliest fetch), all columns."""
-    payload = stream.select(
-        "id_str", "fetched_at", F.to_json(F.struct(*[c for c in TWEET_COLUMNS if c != "fetched_at"])).alias("payload")
+    """Where the first copy of each post id lies: ``id_str, file, row, is_new``.
+
+    The earliest fetch of the first micro-batch that brought the id counts.
+    ``is_new`` tells the ids of the current micro-batch from those seen before:
+    all rows of a micro-batch carry its time, also when it runs again.
+    """
+    copies = stream.select(
+        "id_str",
+        F.struct(
+            F.current_timestamp().alias("arrived"),
+            "fetched_at",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        ).alias("copy"),
     )
-    first = payload.groupBy("id_str").applyInPandasWithState(
-        _first_arrival, PAYLOAD, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    first = copies.groupBy("id_str").agg(F.min("copy").alias("first"), F.max("copy.arrived").alias("last"))
+    return first.select("id_str", "first.file", "first.row", (F.col("first.arrived") == F.col("last")).alias("is_new"))
+
+
+def run_first_arrivals(spark: SparkSession, landing: str, out: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``finish`` of every new post's document to ``out``/table until the input is drained."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("is_new").select("file", "row").persist()
+        # At most as many files as one micro-batch takes; their names come encoded as in a URL.
+        files = [unquote(r["file"]) for r in new.select("file").distinct().collect()]
+        posts = spark.read.schema(TWEETS).parquet(*files) if files else spark.createDataFrame([], TWEETS)
+        if files:
+            place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+            posts = posts.select(*TWEET_COLUMNS, *place).join(new, ["file", "row"], "left_semi").select(*TWEET_COLUMNS)
+        finish(posts).write.mode("overwrite").parquet(join_path(out, "table", f"batch={batch_id}"))
+        new.unpersist()
+
+    q = (
+        first_arrivals(tweet_stream(spark, landing))
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", join_path(out, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
     )
-    doc_schema = StructType([f for f in TWEETS.fields if f.name != "fetched_at"])
-    parsed = first.select("fetched_at", F.from_json("payload", doc_schema).alias("_d"))
-    return parsed.select(*[F.col("_d." + c).alias(c) if c != "fetched_at" else F.col(c) for c in TWEET_COLUMNS])
+    q.awaitTermination()
 
 
 def store_label_lookup(labels: DataFrame, path: str) -> DataFrame:
@@ -107,31 +112,17 @@ def enrich_stream(posts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def run_to_table(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a streaming result to a Parquet table until the input is drained."""
-    q = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
 def dedup_tweets_stream(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Land each post id once (first arrival) in the table at ``out``/table."""
-    run_to_table(first_arrivals(tweet_stream(spark, landing)), join_path(out, "table"), join_path(out, "_checkpoint"))
-    return spark.read.schema(TWEETS).parquet(join_path(out, "table"))
+    run_first_arrivals(spark, landing, out, lambda posts: posts)
+    return spark.read.schema(TWEETS).parquet(join_path(out, "table")).select(*TWEET_COLUMNS)
 
 
 def enrich_tweets_stream(spark: SparkSession, landing: str, labels: DataFrame, out: str) -> DataFrame:
     """Keep an enriched table current from arriving posts (first arrival per id)."""
     lookup = store_label_lookup(labels, join_path(out, "label_lookup"))
-    enriched = enrich_stream(first_arrivals(tweet_stream(spark, landing)), lookup)
-    run_to_table(enriched, join_path(out, "table"), join_path(out, "_checkpoint"))
-    return spark.read.parquet(join_path(out, "table"))
+    run_first_arrivals(spark, landing, out, lambda posts: enrich_stream(posts, lookup))
+    return spark.read.schema(ENRICHED).parquet(join_path(out, "table")).select(*ENRICHED.fieldNames())
 
 
 def _append_changes(path: str):

@@ -29,7 +29,7 @@ def land(df, folder):
 def two_step_landing(spark, data_dir, root):
     tweets = read_tweets(spark, data_dir)
     cut = tweets.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    landing = os.path.join(root, "landing")
+    landing = os.path.join(root, "landed posts, 100%")
     early = tweets.where(F.col("fetched_at") <= F.lit(cut))
     late = tweets.where(F.col("fetched_at") > F.lit(cut))
     return landing, (lambda: land(early, os.path.join(landing, "step=1"))), (lambda: land(late, os.path.join(landing, "step=2")))
