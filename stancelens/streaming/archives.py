@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from stancelens.plans.ingest import ACCEPTED, ingest_labels, ingest_tweets
 from stancelens.session import join_path
-from stancelens.sources.archives import unpack_archives
+from stancelens.sources import archives as zips
 from stancelens.sources.schemas import TWEET_DOCUMENT
 
 # Columns of Spark's binary file source.
@@ -66,8 +66,7 @@ def ingest_archive_stream(spark: SparkSession, landing: str, out: str) -> None:
         batch.persist()
         ingest_labels(batch, join_path(out, "labels", f"batch={batch_id}"), mode="overwrite")
         ingest_tweets(batch, join_path(out, "tweets", f"batch={batch_id}"), mode="overwrite")
-        broken = unpack_archives(batch).where(F.col("error").isNotNull()).select("archive", "error")
-        broken.write.mode("overwrite").parquet(join_path(out, "unreadable", f"batch={batch_id}"))
+        zips.unreadable_archives(batch).write.mode("overwrite").parquet(join_path(out, "unreadable", f"batch={batch_id}"))
         batch.unpersist()
 
     q = (
