@@ -5,7 +5,8 @@ shouted, does it insult? People's labels, where there are any, are one more
 vote. Expectation-maximisation over the counts of all vote patterns estimates
 how often each labeller is right, and so how likely a document with given votes
 is to be rejected. These posteriors train a linear scorer over hashed words,
-which then also recognises what the labellers' rules leave out.
+which then also recognises what the labellers' rules leave out. Documents that
+people judged count more in it, but never replace the others.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ INSULTS = (
 ).split()
 # Votes of people: how often they are taken to be right. It is set, not estimated, since they see what no rule covers.
 PEOPLE_ACCURACY = 0.999
+# How many other documents one that people judged counts as in training: others may hold abuse that no rule knows.
+PEOPLE_WEIGHT = 10.0
 
 # Share of the documents to reject, and of those to accept, that a labeller is expected to flag, and how many times as much
 # as all documents that counts. Labellers that rarely flag the same text say little about their false alarms, so these
@@ -126,14 +129,26 @@ def estimate_labellers(flags: np.ndarray, people: np.ndarray, n: np.ndarray, ste
     return accuracy.T, reject
 
 
-def _train(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows of distinct features.
+def _weighted(target: np.ndarray, judged: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Targets and weights, by which documents that people ``judged`` count more and ``share`` of the total is rejected.
+
+    So labels of rejected documents only, or of accepted ones only, don't make
+    all others more or less likely to be rejected.
+    """
+    weight = np.where(judged, PEOPLE_WEIGHT, 1.0)
+    bad, good = weight * target, weight * (1 - target)
+    bad, good = bad * (share / bad.sum()), good * ((1 - share) / good.sum())
+    return bad / (bad + good), (bad + good) * len(target)
+
+
+def _train(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, weight: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+    """Logistic regression on sparse rows of distinct features; the weights of the rows have a mean of 1.
 
     A feature counts by the logarithm of how much more often rejected than
     accepted documents have it.
     """
-    share, few = target.mean(), 5 + SMOOTHING * len(target)
-    bad, good = np.bincount(columns, target[rows], size), np.bincount(columns, 1 - target[rows], size)
+    share, few = (weight * target).mean(), 5 + SMOOTHING * len(target)
+    bad, good = np.bincount(columns, (weight * target)[rows], size), np.bincount(columns, (weight * (1 - target))[rows], size)
     value = np.log((bad + share * few) * (1 - share) / ((good + (1 - share) * few) * share))
     value[np.abs(value) < LEAST_EVIDENCE] = 0  # else a long text's many common words outweigh the few that tell
     weights, bias = np.full(size, 0.5), float(np.log(share / (1 - share)))
@@ -141,7 +156,7 @@ def _train(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, size: int)
     each = value[columns]
     for _ in range(TRAINING_STEPS):
         score = np.bincount(rows, weights[columns] * each, len(target)) + bias
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) / len(target)
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) * weight / len(target)
         slope = np.bincount(columns, error[rows] * each, size) + RIDGE * weights
         speed += slope**2
         bias_speed += error.sum() ** 2
@@ -154,8 +169,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, max_rows
     """Learn from ``doc_id, text`` and, if there are any, people's ``labels``: ``doc_id, rejected``.
 
     The labellers' accuracies come from the votes on all documents. The scorer
-    learns from about ``max_rows`` of them, taken from the labelled ones if
-    there are any, as the others may hold abuse that no rule knows.
+    learns from about ``max_rows`` of them, up to half of which are taken from
+    the labelled ones, and the rest from all.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -175,15 +190,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, max_rows
     accuracy, reject = estimate_labellers(flags, table[:, 1], table[:, 2])
     posterior = {(int(f), int(p)): r for (f, p, _), r in zip(table, reject)}
 
-    n_labelled = int(table[table[:, 1] >= 0, 2].sum())
-    n_rows = n_labelled or int(table[:, 2].sum())
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / max(n_rows, 1)))
-    sample = docs.where(picked)
-    if n_labelled:
-        # At most about max_rows ids, so they fit into every task.
-        sample = sample.join(F.broadcast(people.where(picked)), "doc_id")
-    else:
-        sample = sample.withColumn("people", F.lit(-1))
+    n_judged, n_docs = int(table[table[:, 1] >= 0, 2].sum()), int(table[:, 2].sum())
+    # Judged documents are taken at least as often as others, so that those taken as others have no label.
+    judged_rate = min(1.0, max(max_rows / max(n_docs, 1), max_rows / 2 / max(n_judged, 1)))
+    other_rate = (max_rows - judged_rate * n_judged) / max(n_docs - n_judged, 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    # At most about max_rows ids, so they fit into every task.
+    judged = F.broadcast(people.where(place < int(1_000_000 * judged_rate)))
+    place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1_000_000))
+    sample = docs.join(judged, "doc_id", "left").where(F.col("people").isNotNull() | (place < int(1_000_000 * other_rate)))
+    sample = sample.withColumn("people", F.coalesce("people", F.lit(-1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_slices(batches):
@@ -197,14 +213,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, max_rows
     rows = sample.mapInArrow(extract, "people int, flags long, buckets array<int>").toArrow().combine_chunks()
     buckets = rows.column("buckets").combine_chunks()
     seen = rows.column("flags").to_numpy()
-    target = np.array([posterior[f, p] for f, p in zip(seen.tolist(), rows.column("people").to_pylist())])
+    said = rows.column("people").to_numpy()
+    target = np.array([posterior[f, p] for f, p in zip(seen.tolist(), said.tolist())])
     size = N_BUCKETS + len(LABELLERS)
     if not 0 < target.sum() < len(target):
         return QualityModel(np.zeros(size, np.float32), 0.0, accuracy)
+    target, weight = _weighted(target, said >= 0, float(reject @ table[:, 2] / n_docs))
     row = np.repeat(np.arange(len(target)), buckets.value_lengths().to_numpy(zero_copy_only=False))
     flagged, labeller = np.nonzero(seen[:, None] & powers)
     columns = np.append(buckets.flatten().to_numpy(), N_BUCKETS + labeller)
-    weights, bias = _train(np.append(row, flagged), columns, target, size)
+    weights, bias = _train(np.append(row, flagged), columns, target, weight, size)
     return QualityModel(weights, bias, accuracy)
 
 

@@ -205,6 +205,16 @@ def test_quality_model_learns_from_votes_and_people(spark):
     assert alone.where("accepted = (doc_id % 5 >= 2)").count() >= 1190
 
 
+def test_few_or_one_sided_labels_leave_the_votes_in_place(spark):
+    # Made-up junk: shouted texts. People judged a few documents only, or reported junk only.
+    rows = [(i, prose(i, 60).upper() if i % 20 == 0 else prose(i, 60)) for i in range(1500)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for judged in ("doc_id IN (1, 2, 3)", "doc_id % 20 = 0 AND doc_id < 1000"):
+        people = frame.where(judged).selectExpr("doc_id", "doc_id % 20 = 0 AS rejected")
+        rated = quality.rate_quality(frame, quality.fit_quality_model(frame, people))
+        assert rated.where("accepted = (doc_id % 20 > 0)").count() >= 1490
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
