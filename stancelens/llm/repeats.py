@@ -7,7 +7,8 @@ Neighbouring windows with one minimizer form a stretch. Only stretches whose
 minimizer occurs again anywhere can hold repeats; these are gathered by
 minimizer, equal stretches once, and an index over each group finds the equal
 windows. A group too large for one task is cut anew with a longer run of units,
-which tells more of its windows apart.
+which tells more of its windows apart. The longest run is a whole window, so
+windows that share it are equal and are counted instead of indexed.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class Passage(NamedTuple):
     """What counts as a repeat."""
 
     window: int
-    runs: tuple[int, ...]  # units of the runs behind a minimizer; each next one for groups that were too large
+    runs: tuple[int, ...]  # units of the runs behind a minimizer; each next one for groups that were too large, the last a whole window
     clean: Callable[[bytes], bytes]  # the text to search
     cut: Callable[[np.ndarray, np.ndarray], Pieces]
     # Finds equal windows: (stretches, their occurrences, their least documents) -> (stretch, start, stop, least document).
@@ -143,10 +144,11 @@ def _shared_minimizers(docs: DataFrame, passage: Passage) -> DataFrame:
 
 
 _STRETCH = "owner long, doc_id long, start long, minimizer long, content binary, n long"
+_EQUAL = "owner long, doc_id long, start long, stop long, minimizer long, n long"
 
 
-def _cut_out(texts: list[bytes], passage: Passage, run: int, wanted: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """Row, first unit, minimizer and text of the stretches; ``wanted`` lists each row's minimizers to keep."""
+def _cut_out(texts: list[bytes], passage: Passage, run: int, wanted: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Row, first and last (exclusive) window, minimizer and text of the stretches; ``wanted`` lists each row's minimizers to keep."""
     data, ends = joined(texts)
     pieces = passage.cut(data, ends)
     row, start, stop, least, _ = stretches(pieces, passage.window, run)
@@ -157,7 +159,7 @@ def _cut_out(texts: list[bytes], passage: Passage, run: int, wanted: list | None
         row, start, stop, least = row[keep], start[keep], stop[keep], least[keep]
     raw = data.tobytes()
     a, b = pieces.start[start], pieces.end[stop + passage.window - 2]
-    return row, start - pieces.first[row], least, [raw[i:j] for i, j in zip(a.tolist(), b.tolist())]
+    return row, start - pieces.first[row], stop - pieces.first[row], least, [raw[i:j] for i, j in zip(a.tolist(), b.tolist())]
 
 
 def _resolve(found: DataFrame, passage: Passage, level: int = 0) -> DataFrame:
@@ -167,7 +169,6 @@ def _resolve(found: DataFrame, passage: Passage, level: int = 0) -> DataFrame:
     found.write.option("compression", "zstd").parquet(path)
     found = spark.read.schema(_STRETCH).parquet(path).withColumn("content_key", F.xxhash64("content"))
     distinct = found.groupBy("minimizer", "content_key", "content").agg(F.sum("n").alias("n"), F.min("doc_id").alias("least"))
-    has_longer = level + 1 < len(passage.runs)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["minimizer", "content_key", "content", "n", "least"]
@@ -179,7 +180,7 @@ def _resolve(found: DataFrame, passage: Passage, level: int = 0) -> DataFrame:
             for r in group:
                 own.append(r)
                 own_size += len(r[2])
-                if own_size > INDEX_BYTES and has_longer:
+                if own_size > INDEX_BYTES:
                     too_large = True
                     yield later(own)
                     own, own_size = [], 0
@@ -227,15 +228,30 @@ def _resolve(found: DataFrame, passage: Passage, level: int = 0) -> DataFrame:
     marked = spark.read.schema(schema).parquet(path)
     spans = marked.where(F.col("spans").isNotNull()).select("minimizer", "content_key", "spans")
     large = marked.where(F.col("spans").isNull())
-    if has_longer and not large.isEmpty():
+    if not large.isEmpty():
         spans = spans.unionByName(_resolve_large(large, passage, level + 1))
     places = found.select("owner", "doc_id", "start", "minimizer", "content_key")
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop"), s["least"].alias("least")))
     return places.join(spans, ["minimizer", "content_key"]).select("owner", "doc_id", moved.alias("spans"))
 
 
+def _count_equal(found: DataFrame) -> DataFrame:
+    """``owner, spans`` of the stretches ``found``, in which windows with one minimizer are equal."""
+    path = fresh_dir(found.sparkSession, "equal")
+    found.write.parquet(path)
+    found = found.sparkSession.read.schema(_EQUAL).parquet(path)
+    least = F.coalesce(F.min("doc_id"), F.lit(np.iinfo(np.int64).max)).alias("least")
+    several = found.groupBy("minimizer").agg(F.sum(F.expr("n * (stop - start)")).alias("windows"), least).where("windows > 1")
+    # Stored, so that the join can split a minimizer with very many stretches.
+    path = fresh_dir(found.sparkSession, "several")
+    several.write.parquet(path)
+    several = found.sparkSession.read.schema("minimizer long, windows long, least long").parquet(path)
+    return found.join(several, "minimizer").select("owner", F.array(F.struct("start", "stop", "least")).alias("spans"))
+
+
 def _resolve_large(large: DataFrame, passage: Passage, level: int) -> DataFrame:
     """Spans of stretches whose group was too large, by cutting them anew with longer runs."""
+    is_last = level + 1 == len(passage.runs)
 
     def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,17 +260,17 @@ def _resolve_large(large: DataFrame, passage: Passage, level: int) -> DataFrame:
             for first, last in zip(cuts[:-1], cuts[1:]):
                 part = batch.slice(first, last - first)
                 owner, n, least, texts = [part.column(c).to_pylist() for c in ("owner", "n", "least", "content")]
-                row, start, minimizer, content = _cut_out(texts, passage, passage.runs[level], None)
+                row, start, stop, minimizer, content = _cut_out(texts, passage, passage.runs[level], None)
                 take = lambda values: pa.array([values[i] for i in row.tolist()], pa.int64())
-                yield _batch(
-                    {
-                        "owner": take(owner), "doc_id": take(least), "start": pa.array(start),
-                        "minimizer": pa.array(minimizer), "content": pa.array(content, pa.binary()), "n": take(n),
-                    }
-                )
+                places = {"owner": take(owner), "doc_id": take(least), "start": pa.array(start)}
+                if is_last:
+                    yield _batch({**places, "stop": pa.array(stop), "minimizer": pa.array(minimizer), "n": take(n)})
+                else:
+                    yield _batch({**places, "minimizer": pa.array(minimizer), "content": pa.array(content, pa.binary()), "n": take(n)})
 
     named = large.withColumn("owner", F.xxhash64("minimizer", "content_key"))
-    parts = _resolve(named.select("owner", "n", "least", "content").mapInArrow(recut, _STRETCH), passage, level)
+    cut = named.select("owner", "n", "least", "content").mapInArrow(recut, _EQUAL if is_last else _STRETCH)
+    parts = _count_equal(cut) if is_last else _resolve(cut, passage, level)
     whole = parts.groupBy("owner").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return named.select("owner", "minimizer", "content_key").join(whole, "owner").select("minimizer", "content_key", "spans")
 
@@ -270,7 +286,7 @@ def repeated_windows(docs: DataFrame, passage: Passage) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces, (keys, ids, shared) in unpacked(batches, ["row_key", "doc_id", "shared"]):
-            row, start, minimizer, content = _cut_out(pieces, passage, passage.runs[0], shared)
+            row, start, _, minimizer, content = _cut_out(pieces, passage, passage.runs[0], shared)
             take = lambda values: pa.array([values[i] for i in row.tolist()], pa.int64())
             yield _batch(
                 {

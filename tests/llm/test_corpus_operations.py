@@ -105,6 +105,12 @@ def test_groups_too_large_for_one_index_are_cut_anew(spark, texts, monkeypatch):
     assert same(found, list(brute_bytes(many)))
 
 
+def test_one_byte_repeated_millions_of_times(spark):
+    frame = spark.createDataFrame([(1, "-" * 3_000_000), (2, prose(1, 90))], "doc_id long, text string")
+    found = {r.doc_id: (len(r.kept), r.n_removed, r.n_spans) for r in suffix_arrays.remove_repeated_bytes(frame).collect()}
+    assert found == {1: (0, 3_000_000, 1), 2: (len(prose(1, 90)), 0, 0)}
+
+
 def test_near_duplicates_match_exact_similarity(docs, texts):
     def shingled(text):
         words = split(text)
