@@ -199,7 +199,7 @@ def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: i
     sets = (
         signed.where(F.col("set_id").isNotNull())
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("rep"), F.count("*").alias("copies"), F.first("tree_keys").alias("tree_keys"))
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("rep"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("tree_keys").alias("tree_keys"))
         .checkpoint()
     )
     candidates = _candidates(sets).alias("c").join(
@@ -207,7 +207,7 @@ def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: i
     )
     found = _verify(candidates.select("c.*", "text"), threshold).checkpoint()
     groups = connected_components(found, "set_id", "root").withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", F.col("rep.doc_id").alias("first_id"), "copies")
+    named = sets.select("set_id", "first_id", "copies")
     least = groups.join(named, "set_id").groupBy("component").agg(F.min("first_id").alias("class_id"))
     linked = groups.join(least, "component").select("set_id", "class_id")
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))

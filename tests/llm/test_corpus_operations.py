@@ -130,6 +130,12 @@ def test_links_across_blocks_count_once(spark, monkeypatch):
     assert {tuple(r)[1:] for r in found} == {(0, 9)} and len(found) == 10
 
 
+def test_copies_with_and_without_an_id_are_one_class(spark):
+    rows = [(None, prose(6, 50)), (4, prose(6, 50)), (3, prose(6, 50)), (5, prose(7, 50))]
+    found = near_duplicates.join_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert same([tuple(r) for r in found], [(None, 3, 2), (4, 3, 2), (3, 3, 2), (5, 5, 0)])
+
+
 def test_language_of_unseen_texts(spark):
     made = {"xx": "abcde", "yy": "vwxyz"}  # made-up languages with letters of their own
     pick = random.Random(4)
