@@ -45,16 +45,17 @@ def shingles(data: np.ndarray, ends: np.ndarray, n_words: int = SHINGLE_WORDS) -
     start, end, first = word_spans(data, ends)
     words = span_hashes(byte_codes(data), start, end)
     codes = np.zeros(len(words), np.uint64)
-    for i in range(n_words):
+    for i in range(min(n_words, len(words))):
         codes[: len(words) - i] = codes[: len(words) - i] * np.uint64(0x9E3779B97F4A7C15) + words[i:]
     codes = mix(codes)
+    whole = span_hashes(words, first[:-1], first[1:])
     found = []
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+    for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         if b - a >= n_words:
             own = np.sort(codes[a : b - n_words + 1])
             found.append(own[np.append(True, own[1:] != own[:-1])])
         else:
-            found.append(mix(words[a:b].cumsum(dtype=np.uint64)[-1:] * np.uint64(b - a)) if b > a else codes[:0])
+            found.append(whole[i : i + 1] if b > a else codes[:0])
     return found
 
 

@@ -136,6 +136,19 @@ def test_copies_with_and_without_an_id_are_one_class(spark):
     assert same([tuple(r) for r in found], [(None, 3, 2), (4, 3, 2), (3, 3, 2), (5, 5, 0)])
 
 
+def test_short_texts_are_told_apart_by_word_order():
+    def shingled(*texts):
+        raw = [t.encode() for t in texts]
+        found = near_duplicates.shingles(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        return [s.tolist() for s in found]
+
+    words = "one two three four five".split()
+    assert [len(shingled(" ".join(words[:n]))[0]) for n in range(6)] == [0, 1, 1, 1, 1, 1]
+    there, back, again = shingled("New York", "York New", "New  York")
+    assert there == again != back
+    assert shingled("New York") == [there]
+
+
 def test_language_of_unseen_texts(spark):
     made = {"xx": "abcde", "yy": "vwxyz"}  # made-up languages with letters of their own
     pick = random.Random(4)
