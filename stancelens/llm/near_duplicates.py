@@ -102,7 +102,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     mark = F.xxhash64("set_id")
     shared = (
         members.groupBy("tree", "key")
-        .agg(F.count("*").alias("n"), F.bit_xor(mark).alias("mark"), F.sum(F.shiftright(mark, 8)).alias("total"))
+        .agg(F.count("*").alias("n"), F.bit_xor(mark).alias("mark"), F.sum(mark.cast("decimal(38,0)")).alias("total"))
         .where("n > 1")
         .groupBy("n", "mark", "total")
         .agg(F.min(F.struct("tree", "key")).alias("at"))

@@ -149,6 +149,13 @@ def test_short_texts_are_told_apart_by_word_order():
     assert shingled("New York") == [there]
 
 
+def test_prefixes_shared_by_very_many_sets(spark):
+    # Only sets with large hashes, so that few of them add up to more than a long holds.
+    sets = spark.range(3000).selectExpr("cast(cast(id AS string) AS binary) AS set_id", "struct(id AS doc_id, id AS text_key) AS rep", "1L AS copies", "array(5L, 6L) AS tree_keys")
+    large = sets.where("xxhash64(set_id) > 1L << 62")
+    assert near_duplicates._candidates(large).select("set_id", "tree").distinct().count() == large.count() > 600
+
+
 def test_language_of_unseen_texts(spark):
     made = {"xx": "abcde", "yy": "vwxyz"}  # made-up languages with letters of their own
     pick = random.Random(4)
