@@ -209,6 +209,16 @@ def test_personal_data_spans(spark):
     assert got[3] == got[4] == ""
 
 
+def test_personal_data_in_other_formats_is_added(spark):
+    # Made-up addresses, phone numbers and order numbers.
+    made = ["mail me at user{0}@site{0}.com today", "call me at +1 389 555 {0:04d} today", "order 70{0:08d} was shipped", "seats@{0} are free"]
+    rows = [(i, made[i % 4].format(i)) for i in range(800)]
+    rows += [(9001, "mail me at jane [at] example [dot] com today"), (9002, "call me at 389 555 5010 today")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    added = {r.doc_id: [s.text for s in r.added] for r in found.where("size(added) > 0").collect()}
+    assert added == {9001: ["jane [at] example [dot] com"], 9002: ["389 555 5010"]}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 17 + 1), source) for i in range(900) for source in ("a", "b", None)[: 1 + (i % 3)]]
     mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
