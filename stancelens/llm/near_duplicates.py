@@ -1,9 +1,9 @@
-"""Join documents whose sets of five-word shingles are alike, with a MinHash LSH forest.
+"""Join documents whose sets of five-word shingles are alike, with MinHash banding.
 
-Every distinct set gets a MinHash signature, cut into one prefix trie per tree.
-Matched prefixes start at the full depth and are shortened until pairs at the
-threshold meet in some tree with the wanted recall. Sets that share a prefix
-are then compared exactly. A pair counts in the first tree where it meets, so
+Every distinct set gets a MinHash signature, cut into one prefix per tree. The
+prefixes have one length, the longest with which pairs at the threshold meet in
+some tree with the wanted recall. Sets that share a prefix are then compared
+exactly. A pair counts in the first tree where it meets, so
 links are counted once without listing pairs.
 """
 
