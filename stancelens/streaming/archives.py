@@ -5,8 +5,8 @@ micro-batch (the checkpoint records which files were taken), and oldest
 first. Each micro-batch runs the same unpack, parse and validate plan as the
 batch ingestion and writes its accepted rows and quarantine into a folder
 named after the batch id, so a batch re-run after a failure replaces its own
-output instead of adding to it. Archives that cannot be opened go to a
-quarantine table of their own, with the error.
+output instead of adding to it. Archives that cannot be opened and damaged
+members go to a quarantine table of their own, with the error.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def ingest_archive_stream(spark: SparkSession, landing: str, out: str) -> None:
 
 
 def unreadable_archives(spark: SparkSession, out: str) -> DataFrame:
-    """``archive, error`` of every archive so far that could not be opened."""
-    return spark.read.parquet(join_path(out, "unreadable")).select("archive", "error")
+    """``archive, member, error`` of every archive so far that could not be opened, and of every damaged member."""
+    return spark.read.parquet(join_path(out, "unreadable")).select("archive", "member", "error")
 
 
 def ingested_labels(spark: SparkSession, out: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stancelens.plans import ingest
-from stancelens.sources.archives import unpack_archives
+from stancelens.sources.archives import unpack_archives, unreadable_archives
 from stancelens.sources.tables import read_archives
 
 # Made-up label CSV: columns out of the usual order, quoted commas, doubled
@@ -45,6 +45,10 @@ TWEET_LINES = [
     '{"id_str": 204, "full_text": "numeric id"}',
     "",
     '[1, 2]',
+    # A repeated key, whose last value counts; text after the object; single quotes.
+    '{"id_str": "205", "lang": "fr", "lang": "en", "user": {"id_str": "1", "id_str": "7"}, "x": {"y": 1, "y": 2}}',
+    '{"id_str": "206"}, {"id_str": "207"}',
+    "{'id_str': '208'}",
 ]
 
 
@@ -80,6 +84,22 @@ def test_unpack_lists_members_and_one_error_row(spark):
     assert len(bad) == 1 and bad[0].member is None and bad[0].content is None and bad[0].error
 
 
+def test_a_damaged_member_costs_nothing_else(spark):
+    # Made-up damage: one byte of a stored (uncompressed) member is changed, so its checksum fails.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("twitter_sentiment_data.csv", LABEL_CSV.encode())
+        z.writestr("data_coll.jsonl", TWEET_LINES[0].encode())
+    damaged = buf.getvalue().replace(b"retweet_count", b"retweet_cound", 1)
+    row = ("landing/dt=2020-01-03/damaged.zip", dt.datetime(2020, 1, 3), len(damaged), damaged)
+    archives = spark.createDataFrame([row], archives_df(spark).schema)
+    members = {r.member: (r.content is None, r.error is None) for r in unpack_archives(archives).collect()}
+    assert members == {"twitter_sentiment_data.csv": (False, True), "data_coll.jsonl": (True, False)}
+    assert ingest.label_rows(ingest.validated_label_records(archives)).count() == 4
+    assert ingest.validated_json_lines(archives).count() == 0
+    assert [(r.archive, r.member) for r in unreadable_archives(archives).collect()] == [(row[0], "data_coll.jsonl")]
+
+
 def test_label_csv_accepts_and_quarantines(spark, scratch):
     archives = archives_df(spark)
     stored = ingest.read_side(spark, ingest.ingest_labels(archives, scratch + "/labels"), ingest.ACCEPTED,
@@ -103,12 +123,13 @@ def test_tweet_jsonl_accepts_and_quarantines(spark, scratch):
     archives = archives_df(spark)
     stored = ingest.read_side(spark, ingest.ingest_tweets(archives, scratch + "/tweets"), ingest.ACCEPTED, ["id_str", "full_text", "user", "entities", "lang"])
     got = {r.id_str: r for r in stored.collect()}
-    assert set(got) == {"201", "202"}
+    assert set(got) == {"201", "202", "205"}
+    assert got["205"].lang == "en" and got["205"].user.id_str == "7"
     assert got["201"].full_text == got["202"].full_text == "café ☃"
     assert [h.text for h in got["201"].entities.hashtags] == ["Ice", "Ice"]
     assert got["202"].entities is None and got["202"].lang is None
     rejects = {r.line_no: r.reason for r in ingest.tweet_rejects(ingest.validated_json_lines(archives)).collect()}
-    assert rejects == {3: "parse", 4: "id", 5: "id", 7: "parse"}
+    assert rejects == {3: "parse", 4: "id", 5: "id", 7: "parse", 9: "parse", 10: "parse"}
 
 
 def test_counts_add_up_on_tables(spark, sf001):
@@ -146,8 +167,8 @@ def test_plain_files_read_like_archive_members(spark, scratch):
     with open(scratch + "/jsonl/posts.jsonl", "w", encoding="utf-8") as fh:
         fh.write("\n".join(TWEET_LINES) + "\n")
     posts = read_tweets_jsonl(spark, scratch + "/jsonl")
-    assert sorted(r.id_str for r in posts.where("reason IS NULL").collect()) == ["201", "202"]
-    assert posts.where("reason IS NOT NULL").count() == 4
+    assert sorted(r.id_str for r in posts.where("reason IS NULL").collect()) == ["201", "202", "205"]
+    assert posts.where("reason IS NOT NULL").count() == 6
 
 
 def _python_members(spark, data_dir):

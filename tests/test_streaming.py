@@ -132,5 +132,5 @@ def test_archive_stream_restart(spark, scratch):
     got = Counter((r.sentiment, r.message, r.tweetid) for r in labels.collect())
     assert sum(got.values()) == 4 and got[(1, "plain, with comma", 101)] == 2
     tweets = SA.ingested_tweets(spark, out)
-    assert sorted(r.id_str for r in tweets.collect()) == ["201", "202"]
+    assert sorted(r.id_str for r in tweets.collect()) == ["201", "202", "205"]
     assert all(r.archive.endswith("dt=2020-01-01/a0.zip") for r in labels.collect())
