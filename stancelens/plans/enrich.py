@@ -7,6 +7,8 @@ series reports all start from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def latest_tweet_versions(tweets: DataFrame) -> DataFrame:
     return one_version_per_key(tweets.select(*TWEET_COLUMNS), "id_str", "fetched_at", True, "fetches")
 
 
-def enrich_tweets(tweets: DataFrame, labels: DataFrame) -> DataFrame:
+def enrich_tweets(tweets: DataFrame, labels: DataFrame, order: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """Latest version of every post with its ``sentiment`` and ``date``.
 
     The posts are hash-partitioned once on a key that is the 64-bit id, or
@@ -34,11 +36,11 @@ def enrich_tweets(tweets: DataFrame, labels: DataFrame) -> DataFrame:
     latest version groups on (key, id_str) inside that partitioning, and the
     label aggregate is partitioned on the id, so the join on the key (for
     valid ids only) needs no further shuffle of the posts and the table is
-    scanned once.
+    scanned once. The version with the largest ``order`` columns counts.
     """
-    t = tweets.select(*TWEET_COLUMNS).withColumn("_tid", tweet_id(F.col("id_str")))
+    t = tweets.select(*dict.fromkeys([*TWEET_COLUMNS, *order])).withColumn("_tid", tweet_id(F.col("id_str")))
     t = t.withColumn("_k", F.coalesce(F.col("_tid"), F.xxhash64(F.col("id_str")))).repartition("_k")
-    latest = one_version_per_key(t, ["_k", "id_str"], "fetched_at", latest=True)
+    latest = one_version_per_key(t, ["_k", "id_str"], list(order), latest=True)
     lab = label_per_id(labels)
     joined = latest.join(lab, (latest["_k"] == lab["tweetid"]) & latest["_tid"].isNotNull(), "left")
     return joined.select(

@@ -18,6 +18,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def store_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet unless a complete table is at ``path``; return the stored rows."""
+    spark = df.sparkSession
+    if not table_exists(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_in_order(df: DataFrame, order: list[str], path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV; its files in name order hold the rows in ``order``.
+
+    The rows are split into ranges and sorted inside each, so every file is
+    written by its own task. NULL becomes an empty field.
+    """
+    df.orderBy(*order).write.mode(mode).option("header", "true").csv(path)
+
+
 def export_tweet_ids(labels: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write every label row's id as decimal text, one per line, no header.
 
