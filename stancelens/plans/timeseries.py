@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from stancelens.functions.dates import month_start
 from stancelens.functions.labels import CLASS_SUFFIX, CLASSES
-from stancelens.plans.enrich import ENRICHED_TWEETS_SQL, enriched_from_tables
+from stancelens.operators.topk import global_row_number
+from stancelens.plans.enrich import ENRICHED_TWEETS_SQL, enrich_tweets_job, enriched_from_tables
+from stancelens.session import fresh_dir, join_path
+from stancelens.sources.writers import write_in_order
 
 
 def monthly_class_series(enriched: DataFrame) -> DataFrame:
@@ -99,9 +102,60 @@ def class_volume_spike_days(daily: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
+def stance_shift_around_spikes(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Each class's share of the posts in the days before and after every day of unusual volume.
+
+    Spike days join the daily counts as rows without posts, one per class, so a
+    frame over day numbers sums up the days on either side of them, whether or
+    not those days have posts, lie near another spike or beyond the series.
+    """
+    counts = daily.where(F.col("sentiment").isin(*CLASSES)).select("day", "sentiment", "n", F.lit(False).alias("spike"))
+    spikes = class_volume_spike_days(daily).select("day").distinct().select(
+        "day", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("sentiment"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("spike")
+    )
+    by_day = Window.partitionBy("sentiment").orderBy(F.unix_date("day"))
+    around = lambda first, last: F.coalesce(F.sum("n").over(by_day.rangeBetween(first, last)), F.lit(0))
+    sums = counts.unionByName(spikes).withColumns({"n_before": around(-days, -1), "n_after": around(1, days)}).where("spike")
+    share = lambda n: F.try_divide(F.col(n), F.sum(n).over(Window.partitionBy("day"))).cast("double")
+    shares = sums.withColumns({"share_before": share("n_before"), "share_after": share("n_after")})
+    return shares.select(
+        "day", "sentiment", "n_before", "n_after", "share_before", "share_after", F.try_divide("share_after", "share_before").alias("change")
+    )
+
+
+def ordered_series(series: DataFrame, period: str) -> DataFrame:
+    """``position, period, sentiment, n``: a series numbered from 1 in time order, NULL class last in its period."""
+    rows = series.select(F.col(period).alias("period"), "sentiment", "n")
+    numbered = global_row_number(rows, [F.asc("period"), F.asc_nulls_last("sentiment")], "position")
+    return numbered.select(F.col("position").cast("int"), "period", "sentiment", "n")
+
+
+def export_class_series(enriched: DataFrame, path: str) -> DataFrame:
+    """Write the monthly and daily series as CSV in time order, to ``path/month`` and ``path/day``; return both.
+
+    ``series`` tells them apart. A series' files in name order hold its rows in
+    order of position.
+    """
+    monthly, daily = monthly_class_series(enriched), daily_class_series(enriched)
+    series = {"month": ordered_series(monthly, "month"), "day": ordered_series(daily, "day")}
+    for name, rows in series.items():
+        write_in_order(rows, ["position"], join_path(path, name))
+    parts = [rows.select(F.lit(name).alias("series"), "position", "period", "sentiment", "n") for name, rows in series.items()]
+    return parts[0].unionByName(parts[1])
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def stance_shift_around_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stance_shift_around_spikes(daily_class_series_job(spark, data_dir))
+
+
+def export_class_series_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write both series from the stored enriched posts, which are made first."""
+    return export_class_series(enrich_tweets_job(spark, data_dir), path or fresh_dir(spark, "class-series"))
+
+
 def monthly_class_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_class_series(enriched_from_tables(spark, data_dir))
 
@@ -185,6 +239,25 @@ SELECT day, sentiment, n, mean, sd, (n - mean) / sd AS z FROM (
 WHERE sd > 0 AND n > mean + 3 * sd
 """
 
+STANCE_SHIFT_AROUND_SPIKES_SQL = f"""
+WITH d AS ({DAILY_CLASS_SERIES_SQL}),
+s AS (SELECT day, unnest([-1, 0, 1, 2]) AS sentiment FROM (SELECT DISTINCT day FROM ({CLASS_VOLUME_SPIKE_DAYS_SQL}))),
+w AS (SELECT s.day, s.sentiment,
+    CAST(coalesce(sum(d.n) FILTER (WHERE d.day < s.day), 0) AS BIGINT) AS n_before,
+    CAST(coalesce(sum(d.n) FILTER (WHERE d.day > s.day), 0) AS BIGINT) AS n_after
+  FROM s LEFT JOIN d ON d.sentiment = s.sentiment AND abs(d.day - s.day) <= 7 GROUP BY ALL),
+p AS (SELECT *, CAST(n_before AS DOUBLE) / nullif(sum(n_before) OVER (PARTITION BY day), 0) AS share_before,
+  CAST(n_after AS DOUBLE) / nullif(sum(n_after) OVER (PARTITION BY day), 0) AS share_after FROM w)
+SELECT *, share_after / nullif(share_before, 0) AS change FROM p
+"""
+
+EXPORT_CLASS_SERIES_SQL = f"""
+SELECT series, CAST(row_number() OVER (PARTITION BY series ORDER BY period, sentiment NULLS LAST) AS INTEGER) AS position,
+  period, sentiment, n
+FROM (SELECT 'month' AS series, month AS period, sentiment, n FROM ({MONTHLY_CLASS_SERIES_SQL})
+  UNION ALL SELECT 'day', day, sentiment, n FROM ({DAILY_CLASS_SERIES_SQL}))
+"""
+
 
 def language_stance_series(enriched: DataFrame, min_posts: int = 1) -> DataFrame:
     """Per language and month, each stance class's share of the labelled, dated posts.

@@ -47,3 +47,8 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) ->
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ZIP archives: path, modification_time, size_bytes, content."""
     return read_table(spark, data_dir, "archives")
+
+
+def read_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who shared which post: retweetid, sourceid, source_text, user, created_at."""
+    return read_table(spark, data_dir, "retweets")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stance_labels", "tweets", "stop_words", "archives")
+TABLES = ("stance_labels", "tweets", "stop_words", "archives", "retweets")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from stancelens.plans import cleaning, enrich, hashtags, labels, timeseries, tweets, words
+from stancelens.plans import accounts, cleaning, enrich, hashtags, labels, retweets, timeseries, tweets, words
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -71,6 +71,12 @@ CASES = {
     "mention_counts_by_class": (labels.mention_counts_by_class_job, labels.MENTION_COUNTS_BY_CLASS_SQL),
     "hashtag_stance_lift": (hashtags.hashtag_stance_lift_job, hashtags.HASHTAG_STANCE_LIFT_SQL),
     "author_stance_drift": (tweets.author_stance_drift_job, tweets.AUTHOR_STANCE_DRIFT_SQL),
+    "stance_shift_around_spikes": (timeseries.stance_shift_around_spikes_job, timeseries.STANCE_SHIFT_AROUND_SPIKES_SQL),
+    "export_class_series": (timeseries.export_class_series_job, timeseries.EXPORT_CLASS_SERIES_SQL),
+    "spread_speed_by_class": (retweets.spread_speed_by_class_job, retweets.SPREAD_SPEED_BY_CLASS_SQL),
+    "cross_stance_retweets": (retweets.cross_stance_retweets_job, retweets.CROSS_STANCE_RETWEETS_SQL),
+    "retweet_cascade_sizes": (retweets.retweet_cascade_sizes_job, retweets.RETWEET_CASCADE_SIZES_SQL),
+    "account_automation_signals": (accounts.account_automation_signals_job, accounts.ACCOUNT_AUTOMATION_SIGNALS_SQL),
     "language_stance_series": (timeseries.language_stance_series_job, timeseries.LANGUAGE_STANCE_SERIES_SQL),
 }
 
