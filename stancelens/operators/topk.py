@@ -45,7 +45,7 @@ def global_row_number(df: DataFrame, order_cols: list[Column], rank_col: str = "
         (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
     local = tagged.withColumn(rank_col, F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    return local.join(offsets, "_pid").select(
+    return local.join(F.broadcast(offsets), "_pid").select(
         *[c for c in df.columns],
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(rank_col)).cast("long").alias(rank_col),
     )

@@ -86,6 +86,26 @@ def duplicate_message_groups(labels: DataFrame) -> DataFrame:
     return g.where(F.col("ids") >= 2)
 
 
+def label_agreement_by_text(labels: DataFrame) -> DataFrame:
+    """Per class: how often ids that share a message text also share its label.
+
+    An id's agreement is the share of the text's other ids with the same class.
+    Ids are first summed up per text and class, at most one row per class, so a
+    text shared by very many ids is no burden.
+    """
+    usable = distinct_complete_rows(labels).where(~is_blank(F.col("message")))
+    usable = usable.join(conflicting_labels(labels).select("tweetid"), "tweetid", "left_anti")
+    per_text = usable.groupBy("message", "sentiment").agg(F.count("*").alias("n"))
+    shared = per_text.withColumn("ids_of_text", F.sum("n").over(Window.partitionBy("message"))).where("ids_of_text >= 2")
+    agreement = F.col("n") * (F.col("n") - 1) / (F.col("ids_of_text") - 1)
+    return shared.groupBy(F.col("sentiment").cast("int").alias("sentiment")).agg(
+        F.count("*").alias("texts"),
+        F.count_if(F.col("n") == F.col("ids_of_text")).alias("unanimous_texts"),
+        F.sum("n").alias("ids"),
+        (F.sum(agreement) / F.sum("n")).cast("double").alias("agreement"),
+    )
+
+
 def label_spot_check(labels: DataFrame, seed: int = 42, n: int = 1) -> DataFrame:
     """The ``n`` rows with the smallest MD5 of seed and id: a repeatable pick.
 
@@ -186,6 +206,10 @@ def duplicate_message_groups_job(spark: SparkSession, data_dir: str) -> DataFram
     return duplicate_message_groups(read_labels(spark, data_dir))
 
 
+def label_agreement_by_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_agreement_by_text(read_labels(spark, data_dir))
+
+
 def label_spot_check_job(spark: SparkSession, data_dir: str, seed: int = 42, n: int = 1) -> DataFrame:
     return label_spot_check(read_labels(spark, data_dir), seed, n)
 
@@ -241,6 +265,15 @@ SELECT message, count(DISTINCT tweetid) AS ids, count(DISTINCT sentiment) AS cla
 FROM stance_labels WHERE message IS NOT NULL GROUP BY message HAVING count(DISTINCT tweetid) >= 2
 """
 
+LABEL_AGREEMENT_BY_TEXT_SQL = rf"""
+WITH r AS (SELECT * FROM ({DISTINCT_COMPLETE_ROWS_SQL})
+  WHERE NOT regexp_full_match(message, '[\t-\r\x{{1c}}-\x{{1f}} \x{{85}}\p{{Z}}]*') AND tweetid NOT IN (SELECT tweetid FROM ({CONFLICTING_LABELS_SQL}))),
+i AS (SELECT *, count(*) OVER (PARTITION BY message) AS m, count(*) OVER (PARTITION BY message, sentiment) AS same FROM r)
+SELECT CAST(sentiment AS INTEGER) AS sentiment, count(DISTINCT message) AS texts,
+  count(DISTINCT message) FILTER (WHERE same = m) AS unanimous_texts, count(*) AS ids, avg((same - 1) / (m - 1)) AS agreement
+FROM i WHERE m >= 2 GROUP BY sentiment
+"""
+
 LABEL_SPOT_CHECK_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY md5('42' || CAST(tweetid AS VARCHAR)), sentiment NULLS FIRST,
   message NULLS FIRST) AS INTEGER) AS pick, sentiment, message, tweetid

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ast
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from stancelens.operators.topk import top_k_per_group
 from stancelens.plans.cleaning import CLEAN_LABEL_MESSAGES_SQL, clean_tokens_from_tables
 from stancelens.plans.hashtags import OPINION_SQL_EXPR
 from stancelens.session import checkpoint_root, fresh_dir
+from stancelens.sources.files import first_lines
 
 # A word-count map in Python literal style: {'word': 3, "it's": 2}.
 FREQUENCY_MAPS_TYPE = "array<map<string,bigint>>"
@@ -93,9 +98,36 @@ def _long_escapes_as_text(text: Column) -> Column:
     return F.aggregate(codes, text, put)
 
 
+def _literal_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for line in batch["value"]:
+            rows = [(i, word, n) for i, counts in enumerate(ast.literal_eval(line.strip())) for word, n in counts.items()]
+            yield pd.DataFrame(rows, columns=["place", "word", "n"])
+
+
 def read_frequency_maps(spark: SparkSession, path: str, classes=CLASSES) -> DataFrame:
-    """``parse_frequency_maps`` over the text files at ``path``."""
-    return parse_frequency_maps(spark.read.text(path), classes)
+    """``sentiment, word, n`` from the first line of each file at ``path``: a list of word-count maps, one per class.
+
+    The line is read as the Python literal that it is, with every form of quote
+    and escape. A file has one such line with a ranking's few words, so this is
+    the work of one short task per file; other lines are ignored.
+    """
+    code = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("place") + 1)
+    counts = first_lines(spark, path).select("value").mapInPandas(_literal_maps, "place int, word string, n long")
+    return counts.select(code.cast("int").alias("sentiment"), "word", "n")
+
+
+def chart_word_counts(counts: DataFrame) -> DataFrame:
+    """``sentiment, title, word, n, position``: each class's words from the smallest bar up, ties by word descending."""
+    bars = Window.partitionBy("sentiment").orderBy(F.asc("n"), F.desc("word"))
+    return counts.select(
+        "sentiment", opinion_label(F.col("sentiment")).alias("title"), "word", "n", F.row_number().over(bars).cast("int").alias("position")
+    )
+
+
+def chart_saved_words(spark: SparkSession, path: str) -> DataFrame:
+    """The table behind the grid of word charts, from the file at ``path`` where the top words were saved."""
+    return chart_word_counts(read_frequency_maps(spark, path))
 
 
 def parse_frequency_maps(lines: DataFrame, classes=CLASSES, col: str = "value") -> DataFrame:

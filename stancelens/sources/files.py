@@ -7,6 +7,8 @@ uses, so a record is accepted or quarantined the same way either path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,31 @@ from stancelens.plans.ingest import validate_json_lines, validate_label_records
 from stancelens.sources.schemas import TWEET_DOCUMENT
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, value``: the first line of every text file at ``path``; empty files have none."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    return lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("value"))
+
+
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """Validated label records of headed CSV files: raw fields, typed fields and ``reason``.
 
-    Columns are bound by header name; files whose headers differ from one
-    another raise an error, so read them apart and union the results. Quoted fields may hold commas, doubled
+    Columns are bound by the header of each file, so files may differ in their
+    columns and order. Quoted fields may hold commas, doubled
     quotes and line breaks (multi-line records), and the text ``NA`` stays
     text. Accepted rows are those with ``reason`` NULL.
     """
+    # One read per different header; the driver gets these and the names of their files.
+    headers = first_lines(spark, path).groupBy("value").agg(F.collect_list("file").alias("files")).collect()
+    if not headers:
+        return validate_label_records(spark.createDataFrame([], "archive string, raw_sentiment string, message string, raw_tweetid string"))
+    return validate_label_records(reduce(DataFrame.unionByName, [_same_header_records(spark, files) for _, files in headers]))
+
+
+def _same_header_records(spark: SparkSession, files: list[str]) -> DataFrame:
     raw = (
         spark.read.option("header", "true")
         .option("multiLine", "true")
@@ -32,20 +51,19 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", "false")
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
-        .csv(path)
+        .csv(files)
     )
     fields = {c.strip(): c for c in raw.columns}
 
     def field(name: str):
         return F.coalesce(F.col(f"`{fields[name]}`"), F.lit("")) if name in fields else F.lit("")
 
-    records = raw.select(
+    return raw.select(
         F.input_file_name().alias("archive"),
         field("sentiment").alias("raw_sentiment"),
         field("message").alias("message"),
         field("tweetid").alias("raw_tweetid"),
     )
-    return validate_label_records(records)
 
 
 def read_tweets_jsonl(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ def write_in_order(df: DataFrame, order: list[str], path: str, mode: str = "erro
     The rows are split into ranges and sorted inside each, so every file is
     written by its own task. NULL becomes an empty field.
     """
-    df.orderBy(*order).write.mode(mode).option("header", "true").csv(path)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).option("header", "true").csv(path)
 
 
 def export_tweet_ids(labels: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -77,6 +77,7 @@ CASES = {
     "cross_stance_retweets": (retweets.cross_stance_retweets_job, retweets.CROSS_STANCE_RETWEETS_SQL),
     "retweet_cascade_sizes": (retweets.retweet_cascade_sizes_job, retweets.RETWEET_CASCADE_SIZES_SQL),
     "account_automation_signals": (accounts.account_automation_signals_job, accounts.ACCOUNT_AUTOMATION_SIGNALS_SQL),
+    "label_agreement_by_text": (labels.label_agreement_by_text_job, labels.LABEL_AGREEMENT_BY_TEXT_SQL),
     "language_stance_series": (timeseries.language_stance_series_job, timeseries.LANGUAGE_STANCE_SERIES_SQL),
 }
 

@@ -163,6 +163,10 @@ def test_plain_files_read_like_archive_members(spark, scratch):
         (-1, 'she said "hoax"', 102), (2, "two\nlines", 103),
     ])
     assert labels.where("reason IS NOT NULL").count() == 5
+    with open(scratch + "/csv/more.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("note,sentiment,tweetid,message\nx,0,301,other order\n")
+    both = read_labels_csv(spark, scratch + "/csv").where("reason IS NULL")
+    assert both.count() == 5 and both.where("tweetid = 301 AND message = 'other order' AND sentiment = 0").count() == 1
     os.makedirs(scratch + "/jsonl")
     with open(scratch + "/jsonl/posts.jsonl", "w", encoding="utf-8") as fh:
         fh.write("\n".join(TWEET_LINES) + "\n")

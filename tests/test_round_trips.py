@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stancelens.plans import analysis_run, words
+from stancelens.plans import analysis_run, timeseries, words
 from stancelens.plans.cleaning import clean_tokens_from_tables, read_clean_tokens
-from stancelens.plans.enrich import enrich_tweets, upsert_enriched, upsert_enriched_table, write_enriched
+from stancelens.plans.enrich import enrich_tweets, enriched_from_tables, upsert_enriched, upsert_enriched_table, write_enriched
 from stancelens.sources.tables import read_labels, read_tweets
 from stancelens.sources.writers import write_clean_json
 from tests.oracle import norm
@@ -46,6 +46,38 @@ def test_frequency_maps_parse_python_literals(spark):
     assert got == want
 
 
+def test_saved_words_are_charted_from_the_first_line_of_a_file(spark, scratch):
+    # Made-up word counts, with every form of escape that a Python literal can have.
+    path = os.path.join(scratch, "top.txt")
+    literal = r"""[{'a\\b': 2, "it's": 2, 'q\'\"': 1, '\x41\u00e9\U0001F600\101\N{SNOWMAN}\t\n\r\a\b\f\v\0': 9}, {}, {'z': 5, 'é😀': 5, 'y': 5}, {"n": 1}]"""
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(literal + "\n[{'other': 1}]\nmore\n")
+    rows = [(r.sentiment, r.word, r.n, r.position) for r in words.chart_saved_words(spark, path).collect()]
+    assert sorted(rows) == sorted([
+        (-1, "q'\"", 1, 1), (-1, "it's", 2, 2), (-1, "a\\b", 2, 3), (-1, "Aé😀A☃\t\n\r\a\b\f\v\0", 9, 4),
+        (1, "é😀", 5, 1), (1, "z", 5, 2), (1, "y", 5, 3), (2, "n", 1, 1),
+    ])
+
+
+def test_series_files_in_name_order_give_time_order(spark, sf001, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = timeseries.export_class_series(enriched_from_tables(spark, sf001), scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for series in ("month", "day"):
+        lines, files = [], sorted(f for f in os.listdir(f"{scratch}/{series}") if f.endswith(".csv"))
+        for name in files:
+            with open(f"{scratch}/{series}/{name}", encoding="utf-8") as fh:
+                header, *body = fh.read().splitlines()
+            assert header == "position,period,sentiment,n"
+            lines += body
+        wanted = sorted((r for r in rows if r.series == series), key=lambda r: r.position)
+        assert lines == [f"{r.position},{r.period},{'' if r.sentiment is None else r.sentiment},{r.n}" for r in wanted]
+        assert len(files) > 1 and [r.position for r in wanted] == list(range(1, len(wanted) + 1))
+        assert wanted == sorted(wanted, key=lambda r: (r.period, r.sentiment is None, r.sentiment or 0))
+
+
 def test_upsert_laws(spark, sf001, scratch):
     tweets, labels = read_tweets(spark, sf001), read_labels(spark, sf001)
     batch = enrich_tweets(tweets, labels)
