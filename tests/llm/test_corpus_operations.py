@@ -209,6 +209,50 @@ def test_personal_data_spans(spark):
     assert got[3] == got[4] == ""
 
 
+def python_spans(text):
+    """The four rules with Python's own regular expressions."""
+    text, found = text or "", []
+
+    def check_digit(digits):
+        doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda t: all(int(n) < 256 for n in t.split("."))),
+        (r"[0-9](?:[\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and check_digit(digits(t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    ]
+    for kind, (pattern, is_right) in enumerate(rules):
+        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if is_right(m.group())]
+    return ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found))
+
+
+def test_rules_equal_python_patterns_on_many_and_long_texts(spark):
+    # Made-up fragments of addresses and numbers, joined at random, and one text with 20,000 addresses.
+    pick = random.Random(8)
+    pieces = ["a.b@c.de", "@", "x@y", ".com", "10.0.0.1", "999.1.1.1", "+1 ", "(389) ", "555-5010", "4703443633947811", "-", " ", "é", "😀", "\n", "7"]
+    rows = [(i, "".join(pick.choices(pieces, k=pick.randrange(1, 40)))) for i in range(300)]
+    rows += [(3, rows[3][1]), (400, " ".join(f"user{i}@site{i}.com" for i in range(20_000))), (None, "a@b.c"), (401, "")]
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, span string, row int")
+    found = personal_data.find_personal_data(frame)
+    got = found.select("doc_id", personal_data.spans_as_text(found["base"]).alias("s")).collect()
+    assert same([tuple(r) for r in got], [(i, python_spans(t)) for i, t in rows])
+
+
+def test_secrets_and_account_numbers_are_added(spark):
+    # Made-up tokens and a published sample account number; long words, hashes of files and wrong numbers stay.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set token = "{token(i)}" now' if i % 2 else f"an extraordinarilylongwordwithoutend and mail me{i}@site.com") for i in range(400)]
+    rows += [(900, "pay to GB82 WEST 1234 5698 7654 32 today"), (901, "at 2001:db8:0:0:1:2:3:4 there")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    added = {r.doc_id: [s.text for s in r.added] for r in found.where("size(added) > 0").collect()}
+    assert all(added[i] == [token(i)] for i in range(1, 400, 2)) and not any(i in added for i in range(0, 400, 2))
+    check = lambda text: spark.range(1).select(personal_data.account_remainder(personal_data.F.lit(text))).first()[0]
+    assert check("GB82 WEST 1234 5698 7654 32") == 1 != check("GB82 WEST 1234 5698 7654 23")
+
+
 def test_personal_data_in_other_formats_is_added(spark):
     # Made-up addresses, phone numbers and order numbers.
     made = ["mail me at user{0}@site{0}.com today", "call me at +1 389 555 {0:04d} today", "order 70{0:08d} was shipped", "seats@{0} are free"]
