@@ -113,9 +113,9 @@ def look_up(passages: Passages, hashes: np.ndarray, first: np.ndarray, changed:
     return passage, start, differ
 
 
-def _with_matches(docs: DataFrame, items: pa.Table, n_words: int, changed: int) -> DataFrame:
+def _with_matches(docs: DataFrame, items: pa.Table, passages: Passages, changed: int) -> DataFrame:
     """Add one block of items to the ``_matches`` of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast((passages_of(items, docs, n_words), items.column("item_id").to_pylist()))
+    shared = docs.sparkSession.sparkContext.broadcast((passages, items.column("item_id").to_pylist()))
     names = [c for c in docs.columns if c not in ("n_words", "_matches")]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +171,8 @@ def find_benchmark_passages(
     rows = docs.drop("n_words", "matches")
     for i in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).toArrow()
-        rows = _with_matches(rows, block, n_words, changed)
+        # Words are counted in the documents as given, not in the result of the blocks before.
+        rows = _with_matches(rows, block, passages_of(block, docs, n_words), changed)
     return rows.withColumnRenamed("_matches", "matches")
 
 

@@ -22,7 +22,10 @@ MAX_TRAINING_ROWS = 20_000
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Characters times languages that are scored at once.
+CELLS = 1 << 24
+
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 _GAP = "  "
 
 
@@ -37,6 +40,11 @@ def _lower_texts(data: np.ndarray, ends: np.ndarray) -> list[str]:
     return [raw[a:b].decode("utf-8", "replace").lower() + _GAP for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
+def has_letter(text: str) -> bool:
+    """Signs such as ½ or ② are numbers, not letters."""
+    return any(m.group().isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
+
+
 def _ngram_buckets(texts: list[str], n_buckets: int, orders: tuple[int, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """First character of each text, and for every order the bucket of the n-gram that starts at each character."""
     chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -51,6 +59,19 @@ def _ngram_buckets(texts: list[str], n_buckets: int, orders: tuple[int, ...]) ->
     return np.cumsum(lengths) - lengths, found
 
 
+def _log_likelihoods(weights: np.ndarray, first: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
+    """The sum of the n-grams' log-probabilities for every text, which begins at ``first``, and language."""
+    fit = np.zeros((len(first), weights.shape[1]))
+    step = max(1, CELLS // weights.shape[1])
+    for low in range(0, len(grams[0]), step):
+        each = weights[grams[0][low : low + step]]
+        for buckets in grams[1:]:
+            each += weights[buckets[low : low + step]]
+        a, b = np.searchsorted(first, low, side="right") - 1, np.searchsorted(first, low + len(each))
+        fit[a:b] += np.add.reduceat(each, np.maximum(first[a:b] - low, 0), axis=0, dtype=np.float64)
+    return fit
+
+
 def fit_language_model(
     docs: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
@@ -104,14 +125,11 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, weights, orders = shared.value
         for rows, data, ends in text_slices(batches, "_text"):
             texts = _lower_texts(data, ends)
-            known = np.array([bool(languages) and _LETTER.search(t) is not None for t in texts])
+            known = np.array([bool(languages) and has_letter(t) for t in texts])
             best, sure = np.full(len(texts), -1), np.zeros(len(texts))
             if known.any():
                 first, grams = _ngram_buckets(texts, len(weights), orders)
-                each = weights[grams[0]]
-                for buckets in grams[1:]:
-                    each += weights[buckets]
-                fit = np.add.reduceat(each, first, axis=0, dtype=np.float64)
+                fit = _log_likelihoods(weights, first, grams)
                 share = np.exp(fit - fit.max(axis=1, keepdims=True))
                 best = np.where(known, fit.argmax(axis=1), -1)
                 sure = np.where(known, 1 / share.sum(axis=1), 0.0)

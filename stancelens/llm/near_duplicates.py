@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stancelens.llm.arrays import byte_codes, mix, span_hashes, text_slices, word_spans
 from stancelens.operators.graph import connected_components
+from stancelens.operators.skew import attach_by_key
 from stancelens.session import checkpoint_root
 from stancelens.sources.tables import read_table
 
@@ -29,6 +30,8 @@ MAX_DEPTH = 12
 RECALL = 0.999
 # Sets that one task compares with one another; a larger group is split into pairs of blocks.
 BLOCK_SETS = 500
+# Stands for the id of documents without one; larger than all others.
+NO_ID = np.iinfo(np.int64).max
 # Shingles whose occurrences are multiplied at once.
 BLOCK_COLUMNS = 4096
 
@@ -98,7 +101,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     Prefixes that hold the same sets in several trees are followed in the first
     of them only, which is where all their pairs meet first.
     """
-    members = sets.select("set_id", "rep", "copies", "tree_keys", F.posexplode("tree_keys").alias("tree", "key"))
+    members = sets.select("set_id", "rep", "first_id", "copies", "tree_keys", F.posexplode("tree_keys").alias("tree", "key"))
     mark = F.xxhash64("set_id")
     shared = (
         members.groupBy("tree", "key")
@@ -115,7 +118,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", "rep", "copies", "tree_keys", "tree", "key", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("set_id", "rep", "first_id", "copies", "tree_keys", "tree", "key", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 
@@ -152,11 +155,14 @@ def _links(keys: np.ndarray, sets: list[np.ndarray], own: np.ndarray, across: bo
 
 
 def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
-    """``set_id, root, n_links`` for each set and group of candidates in which it has links."""
+    """``set_id, root, n_links, least`` for each set and group of candidates in which it has links.
+
+    ``least`` is the smallest id among the documents that it is linked with there.
+    """
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows, data, ends in text_slices(batches):
-            columns = [rows.column(c).to_pylist() for c in ("tree", "key", "low", "high", "set_id", "own", "copies", "tree_keys")]
+            columns = [rows.column(c).to_pylist() for c in ("tree", "key", "low", "high", "set_id", "own", "copies", "tree_keys", "first_id")]
             yield from zip(*columns, shingles(data, ends))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +170,7 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
             members = list({r[4]: r[4:] for r in rows}.values())
             if len(members) < 2:
                 continue
-            ids, own, copies, keys, sets = zip(*members)
+            ids, own, copies, keys, first, sets = zip(*members)
             alike = _links(np.array(keys), list(sets), np.array(own), low != high, tree, threshold)
             linked = alike.any(axis=1)
             if not linked.any():
@@ -173,27 +179,20 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
             while before is None or (root != before).any():
                 before, root = root, np.minimum(root, np.where(alike, root[None, :], len(ids)).min(axis=1))
             count = alike @ np.array(copies)
+            least = np.where(alike, np.array([NO_ID if i is None else i for i in first])[None, :], NO_ID).min(axis=1)
             at = np.flatnonzero(linked).tolist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i in at], pa.binary()), pa.array([ids[root[i]] for i in at], pa.binary()), pa.array(count[linked])],
-                names=["set_id", "root", "n_links"],
+                [pa.array([ids[i] for i in at], pa.binary()), pa.array([ids[root[i]] for i in at], pa.binary()), pa.array(count[linked]), pa.array(least[linked])],
+                names=["set_id", "root", "n_links", "least"],
             )
 
     group = ["tree", "key", "low", "high"]
     dealt = candidates.repartition(*group).sortWithinPartitions(*group)
-    return dealt.mapInArrow(compare, "set_id binary, root binary, n_links long")
+    return dealt.mapInArrow(compare, "set_id binary, root binary, n_links long, least long")
 
 
-def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
-    """``doc_id, class_id, n_links`` of every document.
-
-    Two documents are linked if the Jaccard similarity of their shingle sets is
-    ``threshold`` or more; ``n_links`` counts a document's links, copies
-    included, and ``class_id`` is the least id among all documents that links
-    connect. Documents without words (null and empty texts among them) have no
-    links and their own id as class. Repeated rows are linked like copies.
-    Other columns are ignored.
-    """
+def _linked_sets(docs: DataFrame, threshold: float, trees: int, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with their set, the distinct sets, and ``_verify``'s rows about sets with links; all of them stored."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     signed = _signed(texts, trees, matched_depth(threshold, trees, recall)).checkpoint()
@@ -206,22 +205,62 @@ def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: i
     candidates = _candidates(sets).alias("c").join(
         texts.alias("t"), F.expr("c.rep.doc_id <=> t.doc_id AND c.rep.text_key = t.text_key")
     )
-    found = _verify(candidates.select("c.*", "text"), threshold).checkpoint()
+    return signed.drop("tree_keys"), sets.drop("tree_keys", "rep"), _verify(candidates.select("c.*", "text"), threshold).checkpoint()
+
+
+def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
+    """``doc_id, class_id, n_links`` of every document.
+
+    Two documents are linked if the Jaccard similarity of their shingle sets is
+    ``threshold`` or more; ``n_links`` counts a document's links, copies
+    included, and ``class_id`` is the least id among all documents that links
+    connect. Documents without words (null and empty texts among them) have no
+    links and their own id as class. Repeated rows are linked like copies.
+    Other columns are ignored.
+    """
+    signed, sets, found = _linked_sets(docs, threshold, trees, recall)
     groups = connected_components(found, "set_id", "root").withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", "first_id", "copies")
-    least = groups.join(named, "set_id").groupBy("component").agg(F.min("first_id").alias("class_id"))
+    least = groups.join(sets, "set_id").groupBy("component").agg(F.min("first_id").alias("class_id"))
     linked = groups.join(least, "component").select("set_id", "class_id")
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = named.join(linked, "set_id", "left").join(links, "set_id", "left").select(
+    classes = sets.join(linked, "set_id", "left").join(links, "set_id", "left").select(
         "set_id",
         F.coalesce("class_id", "first_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return signed.select("doc_id", "set_id").join(classes, "set_id", "left").select(
+    named = attach_by_key(signed, classes.checkpoint(), "set_id", spread_by="doc_id")
+    return named.select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 
+def find_spare_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
+    """``doc_id, text_key`` of documents to leave out so that no two linked ones stay.
+
+    Each of them is linked to a document that stays, so a chain of small edits
+    keeps every text that differs enough from the others kept. A document stays
+    if its id is the smallest among those linked with it, and then these go.
+    What is left undecided is joined anew, until nothing is. ``text_key`` is
+    the ``xxhash64`` of the text. Documents without words or without an id stay.
+    """
+    spare, rest = None, docs.select("doc_id", "text")
+    while True:
+        signed, sets, found = _linked_sets(rest, threshold, trees, recall)
+        least = found.groupBy("set_id").agg(F.min("least").alias("least"))
+        own = F.coalesce("first_id", F.lit(int(NO_ID)))
+        judged = sets.join(least, "set_id", "left").withColumn("stays", F.coalesce(own <= F.col("least"), F.lit(True))).checkpoint()
+        heads = judged.where("stays AND least IS NOT NULL").select(F.col("first_id").alias("least"), F.lit(True).alias("head_stays")).distinct()
+        decided = attach_by_key(judged, heads.checkpoint(), "least", spread_by="set_id")
+        decided = decided.select("set_id", "first_id", "stays", (F.col("stays") | F.coalesce("head_stays", F.lit(False))).alias("known")).checkpoint()
+        of_docs = attach_by_key(signed, decided, "set_id", spread_by="doc_id").where("doc_id IS NOT NULL").checkpoint()
+        goes = of_docs.where("known AND NOT (stays AND doc_id = first_id)").select("doc_id", "text_key")
+        spare = goes if spare is None else spare.union(goes)
+        open_ids = of_docs.where("NOT known").select("doc_id", F.col("text_key").alias("key")).distinct()
+        if open_ids.isEmpty():
+            return spare
+        rest = rest.withColumn("key", F.xxhash64("text")).join(open_ids, ["doc_id", "key"], "left_semi").select("doc_id", "text").checkpoint()
+
+
 def join_near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of near duplicates of every document."""
     return join_near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))

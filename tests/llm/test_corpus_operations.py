@@ -151,7 +151,7 @@ def test_short_texts_are_told_apart_by_word_order():
 
 def test_prefixes_shared_by_very_many_sets(spark):
     # Only sets with large hashes, so that few of them add up to more than a long holds.
-    sets = spark.range(3000).selectExpr("cast(cast(id AS string) AS binary) AS set_id", "struct(id AS doc_id, id AS text_key) AS rep", "1L AS copies", "array(5L, 6L) AS tree_keys")
+    sets = spark.range(3000).selectExpr("cast(cast(id AS string) AS binary) AS set_id", "id AS first_id", "struct(id AS doc_id, id AS text_key) AS rep", "1L AS copies", "array(5L, 6L) AS tree_keys")
     large = sets.where("xxhash64(set_id) > 1L << 62")
     assert near_duplicates._candidates(large).select("set_id", "tree").distinct().count() == large.count() > 600
 
@@ -163,10 +163,22 @@ def test_language_of_unseen_texts(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_language_model(frame.where("doc_id < 100"))
     assert language.predict_language(frame.where("doc_id >= 100"), model).where("lang = lang_pred AND score > 0.9").count() == 200
-    odd = spark.createDataFrame([(1, None, 0.5), (2, "12 + 3", 0.5), (3, "", 0.5)], "doc_id long, text string, score double")
+    odd = spark.createDataFrame([(1, None, 0.5), (2, "12 + 3", 0.5), (3, "", 0.5), (4, "½ ② 1² _", 0.5)], "doc_id long, text string, score double")
     assert {(r.lang_pred, r.score) for r in language.predict_language(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_language_scores_equal_a_sum_over_ngrams(spark, monkeypatch):
+    texts = ["abc de", "x", "zz top é" * 40, "", "b" * 3000]
+    encoded = [t.encode() for t in texts]
+    lower = language._lower_texts(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
+    weights = np.random.default_rng(3).normal(size=(1 << 10, 3)).astype(np.float32)
+    first, grams = language._ngram_buckets(lower, 1 << 10, (1, 2, 3))
+    wanted = [sum(weights[g[i]].astype(float) for g in grams for i in range(a, a + len(t))) for a, t in zip(first, lower)]
+    for cells in (1 << 24, 30, 3):
+        monkeypatch.setattr(language, "CELLS", cells)
+        assert np.allclose(language._log_likelihoods(weights, first, grams), wanted, atol=1e-2)
+
+
 def test_fingerprints_know_an_edited_text(docs, texts):
     rows = fingerprints.compare_with_edits(docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in texts)
