@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from stancelens.sources.files import read_labels_csv
 
 
@@ -20,8 +18,10 @@ def test_columns_in_any_order(spark, scratch):
     assert (r.sentiment, r.message, r.tweetid, r.reason) == (1, "ice, sea", 12, None)
 
 
-def test_files_with_other_headers_raise(spark, scratch):
+def test_each_file_is_bound_by_its_own_header(spark, scratch):
     write(scratch, "a.csv", "sentiment,message,tweetid\n1,ice,2\n")
-    write(scratch, "b.csv", "tweetid,message,sentiment\n2,sea,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_labels_csv(spark, scratch).collect()
+    write(scratch, "b c%20.csv", "tweetid,message,sentiment\n3,sea,-1\n")
+    write(scratch, "d.csv", "sentiment,message,tweetid\n0,wind,4\n")
+    write(scratch, "empty.csv", "")
+    rows = read_labels_csv(spark, scratch).collect()
+    assert sorted((r.sentiment, r.message, r.tweetid, r.reason) for r in rows) == [(-1, "sea", 3, None), (0, "wind", 4, None), (1, "ice", 2, None)]
