@@ -18,8 +18,10 @@ from stancelens.sources.schemas import TWEET_DOCUMENT
 
 def first_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file, value``: the first line of every text file at ``path``; empty files have none."""
+    # Spark names files as URLs do; "+" stands for itself there, unlike in forms.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        file.alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
         F.monotonically_increasing_id().alias("place"),
     )
     return lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("value"))

@@ -20,7 +20,7 @@ def test_columns_in_any_order(spark, scratch):
 
 def test_each_file_is_bound_by_its_own_header(spark, scratch):
     write(scratch, "a.csv", "sentiment,message,tweetid\n1,ice,2\n")
-    write(scratch, "b c%20.csv", "tweetid,message,sentiment\n3,sea,-1\n")
+    write(scratch, "b +c%20.csv", "tweetid,message,sentiment\n3,sea,-1\n")
     write(scratch, "d.csv", "sentiment,message,tweetid\n0,wind,4\n")
     write(scratch, "empty.csv", "")
     rows = read_labels_csv(spark, scratch).collect()
