@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from stancelens.plans import accounts, cleaning, enrich, hashtags, labels, retweets, timeseries, tweets, words
+from stancelens.plans import accounts, cleaning, enrich, hashtags, hydration, labels, retweets, timeseries, tweets, words
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -78,6 +78,7 @@ CASES = {
     "retweet_cascade_sizes": (retweets.retweet_cascade_sizes_job, retweets.RETWEET_CASCADE_SIZES_SQL),
     "account_automation_signals": (accounts.account_automation_signals_job, accounts.ACCOUNT_AUTOMATION_SIGNALS_SQL),
     "label_agreement_by_text": (labels.label_agreement_by_text_job, labels.LABEL_AGREEMENT_BY_TEXT_SQL),
+    "plan_next_hydration": (hydration.plan_next_hydration_job, hydration.PLAN_NEXT_HYDRATION_SQL),
     "language_stance_series": (timeseries.language_stance_series_job, timeseries.LANGUAGE_STANCE_SERIES_SQL),
 }
 

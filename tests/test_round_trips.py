@@ -8,10 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stancelens.plans import analysis_run, timeseries, words
+from stancelens.plans import analysis_run, hydration, timeseries, words
 from stancelens.plans.cleaning import clean_tokens_from_tables, read_clean_tokens
 from stancelens.plans.enrich import enrich_tweets, enriched_from_tables, upsert_enriched, upsert_enriched_table, write_enriched
-from stancelens.sources.tables import read_labels, read_tweets
+from stancelens.sources.tables import read_labels, read_retweets, read_tweets
 from stancelens.sources.writers import write_clean_json
 from tests.oracle import norm
 
@@ -78,6 +78,17 @@ def test_series_files_in_name_order_give_time_order(spark, sf001, scratch):
         assert wanted == sorted(wanted, key=lambda r: (r.period, r.sentiment is None, r.sentiment or 0))
 
 
+def test_fetch_list_is_in_order_and_ends_once_all_posts_are_there(spark, sf001, scratch):
+    plan = hydration.plan_next_hydration_job(spark, sf001, scratch + "/ids")
+    lines = []
+    for name in sorted(f for f in os.listdir(scratch + "/ids") if f.endswith(".txt")):
+        with open(f"{scratch}/ids/{name}", encoding="utf-8") as fh:
+            lines += fh.read().split()
+    assert lines == [str(r.tweetid) for r in sorted(plan.collect(), key=lambda r: r.position)] and lines
+    fetched = plan.selectExpr("cast(tweetid AS string) AS id_str").union(read_tweets(spark, sf001).select("id_str"))
+    assert hydration.plan_next_hydration(read_labels(spark, sf001), read_retweets(spark, sf001), fetched).count() == 0
+
+
 def test_upsert_laws(spark, sf001, scratch):
     tweets, labels = read_tweets(spark, sf001), read_labels(spark, sf001)
     batch = enrich_tweets(tweets, labels)
