@@ -1,179 +1,163 @@
-"""Find passages of benchmark items in training documents with a positional index.
+"""Find passages of benchmark items in training documents with a positional inverted index.
 
-The index is split by document: every task stores, for the piece of text it
-holds, where each word of the benchmark stands. A benchmark passage is looked
-up by its rarest word. That word's positions, less its place in the passage,
-are the possible starts, and the positions of the other words, shifted alike,
-are intersected with them.
+Every training word is posted with the word after it: a posting names the pair,
+the text and the place. Postings are stored once, whatever the size of the
+benchmark. A benchmark passage is looked up by its rarest pair. Where that pair
+stands, less its place in the item, is where the item would begin, and the
+postings of the passage's other pairs, shifted alike, are intersected there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from stancelens.llm.arrays import LOWER, PLAIN_BYTES, byte_codes, column_bytes, ranges, span_hashes, text_slices, word_spans
+from stancelens.llm.arrays import LOWER, PLAIN_BYTES, byte_codes, mix, span_hashes, text_slices, word_spans
+from stancelens.session import fresh_dir
 from stancelens.sources.tables import read_table
 
 PASSAGE_WORDS = 10
 # Words that may differ in a proximity match.
 MAX_CHANGED = 2
-# Benchmark text that is looked up in one pass over the documents.
-BLOCK_BYTES = 8_000_000
+# Bits of the filter that keeps pairs foreign to the benchmark out of the index; 8 MB for any benchmark.
+FILTER_BITS = 1 << 26
 
-_MATCHES = ArrayType(StructType().add("item", "string").add("start", "long").add("end", "long").add("exact", "boolean"))
 
+def _postings(rows: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """``key, n_words, at, term`` of each word pair of ``text``.
 
-class Passages(NamedTuple):
-    """Passages to look up, sorted by their rarest word."""
-
-    words: np.ndarray  # all words of the benchmark as sorted hashes
-    terms: np.ndarray  # one row per passage: index of each word, -2 beyond its end
-    length: np.ndarray
-    anchor: np.ndarray  # index of the rarest word, and its place in the passage
-    place: np.ndarray
-    item: np.ndarray
-
-
-def _hashed_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = LOWER[data]
-    start, end, first = word_spans(data, ends, PLAIN_BYTES)
-    return span_hashes(byte_codes(data), start, end), first
-
-
-def _find(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Index of each hash in the sorted ``words``, -1 if it isn't there."""
-    if len(words) == 0:
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at, -1)
+    Single words are terms too: without ``wanted`` only where they are a whole
+    text. ``wanted`` is a filter of bits, and terms whose bit isn't set are left out.
+    """
+    shared = None if wanted is None else rows.sparkSession.sparkContext.broadcast(wanted)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, ends in text_slices(batches):
+            data = LOWER[data]
+            start, end, first = word_spans(data, ends, PLAIN_BYTES)
+            words = span_hashes(byte_codes(data), start, end)
+            length = np.diff(first)
+            row = np.repeat(np.arange(len(length)), length)
+            singles = np.arange(len(words)) if shared else np.flatnonzero(length[row] == 1)
+            pairs = np.flatnonzero(row[:-1] == row[1:])
+            terms = np.concatenate([words[singles], mix(words[pairs] * np.uint64(0x9E3779B97F4A7C15) + words[pairs + 1])])
+            index = np.concatenate([singles, pairs])
+            if shared:
+                bit = terms & np.uint64(FILTER_BITS - 1)
+                known = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                terms, index = terms[known], index[known]
+            row = row[index]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key).take(pa.array(row)), pa.array(length[row]), pa.array(index - first[row]), pa.array(terms.view(np.int64))],
+                names=[key, "n_words", "at", "term"],
+            )
 
+    kind = rows.schema[key].dataType.simpleString()
+    return rows.select(key, "text").mapInArrow(post, f"{key} {kind}, n_words long, at long, term long")
 
-def word_frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of ``words`` stands in all documents."""
 
+def _with_word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words) + 1, np.int64)
-        for _, data, ends in text_slices(batches):
-            total += np.bincount(_find(words, _hashed_words(data, ends)[0]) + 1, minlength=len(total))
-        seen = np.flatnonzero(total[1:])
-        yield pa.RecordBatch.from_pydict({"word": pa.array(seen), "n": pa.array(total[1:][seen])})
-
-    totals = np.zeros(len(words), np.int64)
-    for word, n in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        totals[word] = n
-    return totals
-
-
-def passages_of(items: pa.Table, docs: DataFrame, n_words: int = PASSAGE_WORDS) -> Passages:
-    """All runs of ``n_words`` words of each item; a shorter item is one passage."""
-    data, ends = column_bytes(items.column("text").combine_chunks())
-    hashes, first = _hashed_words(data, ends)
-    words, terms = np.unique(hashes, return_inverse=True)
-    per_item = np.diff(first)
-    runs = np.where(per_item > 0, np.maximum(per_item - n_words + 1, 1), 0)
-    start, item = ranges(first[:-1], runs), np.repeat(np.arange(len(runs)), runs)
-    length = np.minimum(per_item[item], n_words)
-    padded = np.concatenate([terms.astype(np.int64), np.full(n_words, -2)])
-    table = padded[start[:, None] + np.arange(n_words)]
-    table[np.arange(n_words) >= length[:, None]] = -2
-    counts = word_frequencies(docs, words)
-    known = np.append(np.where(counts > 0, counts, np.iinfo(np.int64).max - 1), np.iinfo(np.int64).max)
-    place = known[np.where(table == -2, len(words), table)].argmin(axis=1) if len(table) else np.zeros(0, np.int64)
-    anchor = table[np.arange(len(table)), place]
-    order = np.argsort(anchor, kind="stable")
-    return Passages(words, table[order], length[order], anchor[order], place[order], item[order])
-
-
-def look_up(passages: Passages, hashes: np.ndarray, first: np.ndarray, changed: int) -> tuple[np.ndarray, ...]:
-    """``passage, start, differing words`` of every occurrence in a piece of text with rows that begin at ``first``."""
-    terms = _find(passages.words, hashes)
-    # Postings of the words by which passages are looked up, each with the passages that start from it.
-    at = np.flatnonzero(terms >= 0)
-    low, high = np.searchsorted(passages.anchor, terms[at]), np.searchsorted(passages.anchor, terms[at], side="right")
-    passage = ranges(low, high - low)
-    start = np.repeat(at, high - low) - passages.place[passage]
-    row_end = first[np.searchsorted(first, np.repeat(at, high - low), side="right")]
-    row_start = first[np.searchsorted(first, np.repeat(at, high - low), side="right") - 1]
-    inside = (start >= row_start) & (start + passages.length[passage] <= row_end)
-    passage, start = passage[inside], start[inside]
-    allowed = np.where(passages.length == passages.terms.shape[1], changed, 0)
-    differ = np.zeros(len(start), np.int64)
-    for i in range(passages.terms.shape[1]):
-        wanted = passages.terms[passage, i]
-        differ += (wanted != -2) & (terms[np.minimum(start + i, len(terms) - 1)] != wanted)
-        near = differ <= allowed[passage]
-        passage, start, differ = passage[near], start[near], differ[near]
-    return passage, start, differ
-
-
-def _with_matches(docs: DataFrame, items: pa.Table, passages: Passages, changed: int) -> DataFrame:
-    """Add one block of items to the ``_matches`` of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast((passages, items.column("item_id").to_pylist()))
-    names = [c for c in docs.columns if c not in ("n_words", "_matches")]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages, ids = shared.value
-        for rows, data, ends in text_slices(batches):
-            hashes, first = _hashed_words(data, ends)
-            passage, start, differ = look_up(passages, hashes, first, changed)
-            row = np.searchsorted(first, start, side="right") - 1
-            order = np.argsort(row, kind="stable")
-            passage, start, differ, row = passage[order], start[order], differ[order], row[order]
-            begin = start - first[row]
-            found = pa.StructArray.from_arrays(
-                [
-                    pa.array([ids[i] for i in passages.item[passage].tolist()], pa.string()),
-                    pa.array(begin),
-                    pa.array(begin + passages.length[passage]),
-                    pa.array(differ == 0),
-                ],
-                names=["item", "start", "end", "exact"],
-            )
-            offsets = pa.array(np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32))
-            kept = [rows.column(i) for i, name in enumerate(rows.schema.names) if name in names]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(np.diff(first)), pa.ListArray.from_arrays(offsets, found)], names=[*names, "n_words", "_found"]
-            )
-
-    before = F.col("_matches") if "_matches" in docs.columns else F.array().cast(_MATCHES)
-    given = docs.select(*[F.col(f"`{c}`") for c in names], before.alias("_before"))
-    names = given.columns
-    schema = StructType([*given.schema.fields]).add("n_words", "long").add("_found", _MATCHES)
-    found = given.mapInArrow(search, schema)
-    return found.withColumn("_matches", F.concat("_before", "_found")).drop("_before", "_found")
+        for batch, data, ends in text_slices(batches):
+            first = word_spans(LOWER[data], ends, PLAIN_BYTES)[2]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(first))], names=[*batch.schema.names, "n_words"])
+
+    return docs.mapInArrow(count, StructType([*docs.schema.fields]).add("n_words", "long"))
+
+
+def term_filter(terms: DataFrame) -> np.ndarray:
+    """A filter of ``FILTER_BITS`` bits with the bit of each ``term`` set, as bytes."""
+    bit = F.col("term").bitwiseAND(F.lit(FILTER_BITS - 1))
+    set_bits = terms.groupBy(F.shiftright(bit, 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(term & 7 AS int))")).alias("bits"))
+    found = set_bits.toArrow()
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    table[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
+    return table
+
+
+def _with_anchors(terms: DataFrame, postings: DataFrame, n_words: int) -> DataFrame:
+    """``terms`` of items with ``anchor``: where the rarest posted term of the passage that begins here stands, if any."""
+    counts = postings.groupBy("term").agg(F.count("*").alias("n"))
+    passage = Window.partitionBy("entry").orderBy("at").rowsBetween(0, max(n_words - 2, 0))
+    rarest = F.min(F.when(F.col("n").isNotNull(), F.struct("n", "at"))).over(passage)["at"]
+    begins = F.col("at") + F.least("n_words", F.lit(n_words)) <= F.col("n_words")
+    return terms.join(counts, "term", "left").withColumn("anchor", F.when(begins, rarest)).drop("n")
+
+
+def _occurrences(terms: DataFrame, postings: DataFrame, n_words: int, changed: int) -> DataFrame:
+    """``text_key, entry, start, end, exact`` of each stretch of a text that consists of passages of an item."""
+    anchors = terms.select("entry", F.col("anchor").alias("at")).distinct().join(terms.select("entry", "at", "term"), ["entry", "at"])
+    reach = max(n_words - 2, 0)
+    around = (
+        anchors.withColumnRenamed("at", "place")
+        .join(postings.select("text_key", "term", "at"), "term")
+        .select("text_key", "entry", (F.col("at") - F.col("place")).alias("shift"), F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach)).alias("place"))
+        .distinct()
+    )
+    wanted = around.join(terms.withColumnRenamed("at", "place"), ["entry", "place"]).withColumn("at", F.col("shift") + F.col("place"))
+    in_place = wanted.join(postings, ["text_key", "term", "at"], "left_semi")
+
+    aligned = Window.partitionBy("text_key", "entry", "shift").orderBy("place")
+    words = F.least("n_words", F.lit(n_words))
+    pairs = F.greatest(words - 1, F.lit(1))
+    seen = in_place.withColumn("seen", F.collect_list("place").over(aligned.rangeBetween(0, reach))).where("anchor IS NOT NULL")
+    exact = F.size("seen") == pairs
+    near = (
+        (F.col("n_words") >= n_words)
+        & (F.size("seen") >= pairs - 2 * changed)
+        & (F.element_at("seen", -1) == F.col("place") + pairs - 1)
+        & F.array_contains("seen", F.col("anchor"))
+    )
+    passages = seen.withColumn("exact", exact).where(exact | near)
+    # Passages that begin at successive words are one stretch.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("text_key", "entry", "shift", "exact").orderBy("place"))
+    return (
+        passages.withColumn("run", run)
+        .groupBy("text_key", "entry", "shift", "exact", "run")
+        .agg(F.min("place").alias("low"), F.max(F.col("place") + words).alias("high"))
+        .select("text_key", "entry", (F.col("shift") + F.col("low")).alias("start"), (F.col("shift") + F.col("high")).alias("end"), "exact")
+    )
 
 
-def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, n_words: int = PASSAGE_WORDS, changed: int = MAX_CHANGED, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """``docs`` with ``n_words`` and ``matches``: each occurrence of a benchmark passage, as item and span of words.
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n_words: int = PASSAGE_WORDS, changed: int = MAX_CHANGED) -> DataFrame:
+    """``docs`` with ``n_words`` and ``matches``: each stretch that consists of benchmark passages, as item and span of words.
 
-    Exact matches have all words of a passage in order. Proximity matches have
-    the passage's rarest word in its place and at most ``changed`` others
-    replaced. Words are runs of letters and digits, lower-cased in ASCII.
+    A passage is ``n_words`` successive words of an item, or all words of a
+    shorter item. Exact matches have all of them in order. Proximity matches
+    have the passage's first, last and rarest pair of words in place, and no
+    more pairs missing than ``changed`` replaced words break. Words are runs of
+    letters and digits, lower-cased in ASCII.
 
-    The benchmark is a set of questions that doesn't grow with the corpus. It
-    is looked up in blocks of about ``block_bytes``, each in a pass of its own,
-    so its size is no limit. Null texts have no words, items without words
-    match nothing, an item given twice counts under its id, and columns of
+    Copies of a text are indexed once. Null texts have no words, items without
+    words match nothing, an item given twice counts under its id, and columns of
     ``docs`` named like a result are replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_blocks = size // block_bytes + 1
-    rows = docs.drop("n_words", "matches")
-    for i in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).toArrow()
-        # Words are counted in the documents as given, not in the result of the blocks before.
-        rows = _with_matches(rows, block, passages_of(block, docs, n_words), changed)
-    return rows.withColumnRenamed("_matches", "matches")
+    spark = docs.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).distinct()
+    items = items.withColumn("entry", F.unhex(F.md5(F.to_json(F.struct("item", "text")).cast("binary"))))
+    terms = stored(_postings(items, "entry"), "benchmark-terms")
+    text_key = F.unhex(F.md5(F.col("text").cast("binary")))
+    texts = docs.select(text_key.alias("text_key"), "text")
+    postings = stored(_postings(texts, "text_key", term_filter(terms)).select("text_key", "term", "at").distinct(), "postings")
+    found = _occurrences(stored(_with_anchors(terms, postings, n_words), "benchmark-anchors"), postings, n_words, changed)
+    named = found.join(items.select("entry", "item"), "entry")
+    matches = named.groupBy("text_key").agg(F.collect_list(F.struct("item", "start", "end", "exact")).alias("matches"))
+
+    rows = _with_word_counts(docs.drop("n_words", "matches")).withColumn("_key", text_key)
+    joined = rows.join(stored(matches, "matches").withColumnRenamed("text_key", "_found"), F.col("_key") == F.col("_found"), "left")
+    none = F.array().cast(matches.schema["matches"].dataType)
+    return joined.withColumn("matches", F.coalesce("matches", none)).drop("_key", "_found")
 
 
 def contamination(found: DataFrame) -> DataFrame:

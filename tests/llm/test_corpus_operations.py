@@ -203,12 +203,38 @@ def test_benchmark_passages(spark):
     item = [f"w{i}" for i in range(12)]
     changed = [*item[:4], "other", *item[5:]]
     rows = [(1, "a b " + " ".join(item).upper() + "!"), (2, " ".join(changed)), (3, " ".join(item[:9])), (4, None), (5, "x short, ITEM y"), (6, "w4 w4")]
+    rows.append((7, "w3 w4 w5 w3 w4 w5"))  # so the changed word isn't in the item's rarest pair
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(7, " ".join(item)), (8, "short item"), (9, ""), (10, None)], "item_id long, text string")
-    for block_bytes in (1_000_000, 20):  # all items at once, and in several passes
-        found = decontamination.contamination(decontamination.find_benchmark_passages(frame, items, block_bytes=block_bytes))
-        got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.near_items) for r in found.collect()}
-        assert got == {1: (14, 12, ["7"], []), 2: (12, 0, [], ["7"]), 3: (9, 0, [], []), 4: (0, 0, [], []), 5: (4, 2, ["8"], []), 6: (2, 0, [], [])}
+    found = decontamination.contamination(decontamination.find_benchmark_passages(frame, items))
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.near_items) for r in found.collect()}
+    assert got == {1: (14, 12, ["7"], []), 2: (12, 0, [], ["7"]), 3: (9, 0, [], []), 4: (0, 0, [], []), 5: (4, 2, ["8"], []), 6: (2, 0, [], []), 7: (6, 0, [], [])}
+
+
+def test_benchmark_passages_equal_a_search_at_every_word(spark):
+    def plain(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
+
+    # Few words, so that passages overlap, repeat within an item and share their pairs.
+    pick = random.Random(12)
+    items = [(i, " ".join(pick.choices("abcd", k=pick.choice((1, 2, 5, 10, 11, 30))))) for i in range(40)] + [(3, "É b-C"), (3, "a"), (77, None), (78, "..."), (None, "d d")]
+    rows = [(i, " ".join(pick.choices("abcdef", k=pick.randrange(60)))) for i in range(60)]
+    rows += [(100 + i, f"x {items[i][1].upper()}, {items[i + 1][1]} y") for i in range(39)] + [(5, rows[5][1]), (None, "é B c"), (200, None), (201, "a " * 30_000)]
+    wanted = []
+    for doc, text in rows:
+        words, hit, names = plain(text), set(), set()
+        for item, passage in items:
+            own = plain(passage)
+            size = min(len(own), 10)
+            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own else set()
+            at = [k for k in range(len(words) - size + 1) if tuple(words[k : k + size]) in windows]
+            hit |= {j for k in at for j in range(k, k + size)}
+            names |= {item} if at else set()
+        wanted.append((doc, len(words), len(hit), sorted(str(n) for n in names if n is not None)))
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, matches string, text_key int")
+    found = decontamination.contamination(decontamination.find_benchmark_passages(frame, spark.createDataFrame(items, "item_id long, text string")))
+    got = [(r.doc_id, r.n_words, r.n_hit, [i for i in r["items"] if i is not None]) for r in found.collect()]
+    assert same(got, wanted) and sum(w[2] > 0 for w in wanted) > 40
 
 
 def test_personal_data_spans(spark):
