@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from stancelens.plans import accounts, cleaning, enrich, hashtags, hydration, labels, retweets, timeseries, tweets, words
+from stancelens.plans import accounts, cleaning, enrich, hashtags, hydration, labels, retweets, spikes, timeseries, tweets, words
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -72,6 +72,7 @@ CASES = {
     "hashtag_stance_lift": (hashtags.hashtag_stance_lift_job, hashtags.HASHTAG_STANCE_LIFT_SQL),
     "author_stance_drift": (tweets.author_stance_drift_job, tweets.AUTHOR_STANCE_DRIFT_SQL),
     "stance_shift_around_spikes": (timeseries.stance_shift_around_spikes_job, timeseries.STANCE_SHIFT_AROUND_SPIKES_SQL),
+    "spike_day_hashtags": (spikes.spike_day_hashtags_job, spikes.SPIKE_DAY_HASHTAGS_SQL),
     "export_class_series": (timeseries.export_class_series_job, timeseries.EXPORT_CLASS_SERIES_SQL),
     "spread_speed_by_class": (retweets.spread_speed_by_class_job, retweets.SPREAD_SPEED_BY_CLASS_SQL),
     "cross_stance_retweets": (retweets.cross_stance_retweets_job, retweets.CROSS_STANCE_RETWEETS_SQL),
