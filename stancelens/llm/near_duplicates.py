@@ -62,7 +62,7 @@ def shingles(data: np.ndarray, ends: np.ndarray, n_words: int = SHINGLE_WORDS) -
     return found
 
 
-def _tree_keys(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
+def tree_keys(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
     """For each set, a hash of its signature's prefix in every tree."""
     full = [s for s in sets if len(s)]
     keys = np.zeros((len(sets), trees), np.int64)
@@ -84,7 +84,7 @@ def _signed(docs: DataFrame, trees: int, depth: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_slices(batches):
             sets = shingles(data, ends)
-            keys = _tree_keys(sets, trees, depth)
+            keys = tree_keys(sets, trees, depth)
             ids = [(s.sum(dtype=np.uint64).tobytes() + mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).tobytes()) if len(s) else None for s in sets]
             offsets = pa.array(np.arange(0, keys.size + 1, trees, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(

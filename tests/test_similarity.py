@@ -5,9 +5,10 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from stancelens.plans.cleaning import clean_tokens_from_tables
-from stancelens.plans.similarity import near_duplicate_messages, token_sets
+from stancelens.plans.similarity import candidate_sets, near_duplicate_messages, token_sets
 
 
 def all_true_pairs(sets, threshold=0.8):
@@ -57,3 +58,19 @@ def test_made_up_messages(spark):
 def test_tables(spark, which, request):
     data_dir = request.getfixturevalue(which)
     check(clean_tokens_from_tables(spark, data_dir))
+
+
+def test_unlike_sets_that_share_words_are_never_stored_as_pairs(spark):
+    # Made-up messages on one subject: eight common words and three of their own, so half the words of any two are alike.
+    common = [f"common{i}" for i in range(8)]
+    rows = [([*common, f"a{i}", f"b{i}", f"c{i}"],) for i in range(600)] + [([*common, "a1", "b1", "c1", "new"],)]
+    sets = spark.createDataFrame(rows, "tokens array<string>").withColumn("set_id", F.struct(F.xxhash64("tokens").alias("h1"), F.hash("tokens").cast("long").alias("h2")))
+    assert 1 <= candidate_sets(sets, 0.8, 18, 7).count() <= 0.01 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_all_pairs_of_a_text_with_very_many_copies(spark):
+    # Made-up ids: one text under 2,500 of them and a near copy under two.
+    rows = [(1, i, ["sea", "ice", "melts", "fast", "arctic", *(["now"] if i < 2 else [])]) for i in range(2502)]
+    found = near_duplicate_messages(spark.createDataFrame(rows, "sentiment int, tweetid long, tokens_clean array<string>"))
+    counts = {round(r.jaccard, 6): (r.n, r.pairs) for r in found.groupBy("jaccard").agg(F.count("*").alias("n"), F.count_distinct("tweetid_a", "tweetid_b").alias("pairs")).collect()}
+    assert counts == {1.0: (2500 * 2499 // 2 + 1,) * 2, round(5 / 6, 6): (5000, 5000)}
