@@ -6,13 +6,15 @@ number, any word with an at sign, any spelled-out mail address, account numbers,
 IPv6 addresses, and long strings of letters and digits, as keys and tokens are.
 Boosted trees score each by its format and the text around it. They learn from
 the proposals that a rule confirms or not, and from confirmed addresses and
-numbers written in ways that no rule knows. A proposal is added from the score
-at which enough of the proposals that were held back are confirmed.
+numbers written in ways that no rule knows. All proposals take part. One is
+added from the score at which enough of them are confirmed, each judged by trees
+that didn't learn from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -50,11 +52,11 @@ CONTEXT = 24
 # Matches whose positions are added up at once.
 SECTION = 128
 
-# Proposals that the trees learn from, about.
-MAX_TRAINING_ROWS = 10_000
 TREES = 12
 DEPTH = 3
-# Share of the held-back proposals above the threshold that a rule must confirm.
+# Parts of the proposals, each judged by trees that learned from the others.
+FOLDS = 2
+# Share of the proposals above the threshold that a rule must confirm.
 PRECISION = 0.98
 FEATURES = ("size", "digits", "letters", "gaps", "dots", "plus", "at", "after_word", "before_word", "cue")
 
@@ -178,33 +180,39 @@ def with_features(proposals: DataFrame) -> DataFrame:
     return proposals.withColumns({name: value.cast("double") for name, value in zip(FEATURES, values)})
 
 
-def _scored(rows: DataFrame, model: object) -> DataFrame:
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(rows))
-    return model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
+def _as_vectors(described: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
 
-def fit_span_model(proposals: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SpanModel:
-    """Learn from rows of ``span`` and ``confirmed``, about ``max_rows`` of them.
+def _scored(described: DataFrame, model: object) -> DataFrame:
+    return model.transform(_as_vectors(described)).withColumn("score", vector_to_array("probability")[1])
 
-    A fifth of these rows is held back. The threshold is the least score from
-    which the share of confirmed ones among them is ``PRECISION`` or more.
+
+def fit_span_model(proposals: DataFrame) -> SpanModel:
+    """Learn from all rows of ``span`` and ``confirmed``.
+
+    Rows are dealt into folds by their text, and each fold is scored by trees
+    that learned from the others. The threshold is the least score from which
+    the share of confirmed rows is ``PRECISION`` or more. The trees returned
+    learned from every row. Rows that look the same to them are one row with a
+    weight, so learning takes little more time on a larger table.
     """
-    n = proposals.count()
-    place = F.pmod(F.xxhash64("span.text", "span.before"), F.lit(1_000_000))
-    sample = proposals.where(place < int(1_000_000 * min(1.0, max_rows / max(n, 1)))).withColumn("label", F.col("confirmed").cast("double"))
-    held_back = F.pmod(F.xxhash64("span.text", F.lit(1)), F.lit(5)) == 0
-    sample = sample.withColumn("held_back", held_back).checkpoint()
-    if sample.where(~F.col("held_back")).select("label").distinct().count() < 2:
+    fold = F.pmod(F.xxhash64("span.text", F.lit(1)), F.lit(FOLDS)).alias("fold")
+    described = with_features(proposals).select(*FEATURES, F.col("confirmed").cast("double").alias("label"), fold)
+    rows = described.groupBy(*described.columns).agg(F.count("*").cast("double").alias("weight")).checkpoint()
+    found = rows.select("fold", "label").distinct().collect()
+    if any(len({r.label for r in found if r.fold != k}) < 2 for k in range(FOLDS)):
         return SpanModel(None, 1.0)
-    train = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(sample.where("NOT held_back")))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(train.select("features", "label"))
-    judged = _scored(sample.where("held_back"), trees).groupBy(F.round("score", 2).alias("level")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
-    threshold, good, total = 1.01, 0.0, 0
-    for level, right, rows in sorted(judged.collect(), reverse=True):
-        good, total = good + right, total + rows
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight")
+    fit = lambda part: learner.fit(_as_vectors(part).select("features", "label", "weight"))
+    judged = reduce(DataFrame.union, [_scored(rows.where(F.col("fold") == k), fit(rows.where(F.col("fold") != k))) for k in range(FOLDS)])
+    levels = judged.groupBy(F.round("score", 2).alias("level")).agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n"))
+    threshold, good, total = 1.01, 0.0, 0.0
+    for level, right, n in sorted(levels.collect(), reverse=True):
+        good, total = good + right, total + n
         if good >= PRECISION * total:
             threshold = level - 0.005
-    return SpanModel(trees, threshold)
+    return SpanModel(fit(rows), threshold)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -234,7 +242,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     none = F.array().cast(found.schema["base"].dataType)
     if model.trees is None:
         return found.select("doc_id", "base", none.alias("added"))
-    chosen = _scored(proposals.where("NOT confirmed"), model.trees).where(F.col("score") >= model.threshold)
+    chosen = _scored(with_features(proposals.where("NOT confirmed")), model.trees).where(F.col("score") >= model.threshold)
     added = chosen.groupBy("row").agg(F.collect_list("span").alias("added"))
     return found.join(added, "row", "left").select("doc_id", "base", F.coalesce("added", none).alias("added"))
 

@@ -301,6 +301,15 @@ def test_personal_data_in_other_formats_is_added(spark):
     assert added == {9001: ["jane [at] example [dot] com"], 9002: ["389 555 5010"]}
 
 
+def test_rare_proposals_teach_the_model_on_a_large_table(spark):
+    # Made-up numbers: of 200,000, only ten are confirmed.
+    rare = "id % 20000 = 7"
+    text = f"CASE WHEN {rare} THEN concat('+1 389 555 ', 1000 + id DIV 20000) ELSE cast(1000000 + id AS string) END"
+    span = f"named_struct('kind', 4, 'start', 0, 'end', 9, 'text', {text}, 'before', '', 'after', '')"
+    model = personal_data.fit_span_model(spark.range(200_000).selectExpr(f"{span} AS span", f"{rare} AS confirmed"))
+    assert model.trees is not None and 0.5 < model.threshold < 1
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 17 + 1), source) for i in range(900) for source in ("a", "b", None)[: 1 + (i % 3)]]
     mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
